@@ -18,9 +18,11 @@ def money(col: Column | str, places: int = 2) -> Column:
 
 
 def ratio(num: Column, den: Column, scale: float = 1.0, places: int = 1) -> Column:
-    """``num / den * scale`` rounded half-up to ``places`` as a double; null unless ``den > 0``.
+    """``num * scale / den`` rounded half-up to ``places`` as a double; null unless ``den > 0``.
 
-    The division runs in decimal so the rounding sees the exact quotient, not a binary approximation.
+    The arithmetic runs in decimal (scaling before dividing) so the rounding sees the exact quotient,
+    not a binary approximation.
     """
-    q = num.cast("decimal(38,10)") / den.cast("decimal(38,10)") * F.lit(scale).cast("decimal(20,6)")
+    scaled = num.cast("decimal(30,6)") * F.lit(scale).cast("decimal(10,2)")
+    q = scaled / den.cast("decimal(30,6)")
     return F.when(den > 0, F.round(q, places).cast("double"))
