@@ -1,0 +1,5 @@
+"""Structured Streaming jobs."""
+
+from custody_analytics.streaming.webhook import process_batch, read_archive, read_state, start_receiver
+
+__all__ = ["process_batch", "read_archive", "read_state", "start_receiver"]
