@@ -126,12 +126,11 @@ POSITION_DOCUMENT = (
 # Output fields of one flattened holding, before numbers are cast. Numbers stay text until the end.
 _ROW_TEXT = ["asset_class", "subclass", "name", "ticker", "isin", "issuer", "rate_index", "maturity", "side",
              "quantity", "price", "gross", "tax", "iof", "net", "extra_info"]
-_ZERO = F.lit("0")
 
 
 def _num(c: Column) -> Column:
     """A listed number: missing or null reads as 0."""
-    return F.coalesce(c, _ZERO)
+    return F.coalesce(c, F.lit("0"))
 
 
 def _label(*pairs: tuple[str, Column]) -> Column:
