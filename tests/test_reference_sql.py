@@ -1,0 +1,41 @@
+"""Each query equals its DuckDB reference SQL on the sample tables (same columns, same rows)."""
+
+from __future__ import annotations
+
+import importlib
+from pathlib import Path
+
+import pytest
+
+from tests.compare import duckdb_rows, multiset
+
+SQL_DIR = Path(__file__).resolve().parents[1] / "custody_analytics" / "plans" / "sql"
+PLAN_MODULES = ["book", "revenue", "history", "alerts", "priorities", "loads", "records", "events"]
+
+
+def plan_function(name: str):
+    for m in PLAN_MODULES:
+        mod = importlib.import_module(f"custody_analytics.plans.{m}")
+        fn = getattr(mod, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
+def test_query_matches_reference_sql(spark, data_dir, name, sample):
+    root = data_dir / sample
+    if not root.exists():
+        root = data_dir.parent / sample
+    if not root.exists():
+        pytest.skip(f"{sample} not available")
+    df = plan_function(name)(spark, str(root))
+    cols, expected = duckdb_rows(root, (SQL_DIR / f"{name}.sql").read_text())
+    assert df.columns == cols
+    got = multiset(df.collect())
+    want = multiset(expected)
+    assert got == want, (
+        f"{name}: {sum((got - want).values())} unexpected, {sum((want - got).values())} missing;"
+        f" e.g. extra {list((got - want))[:2]} missing {list((want - got))[:2]}"
+    )
