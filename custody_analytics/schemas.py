@@ -5,6 +5,8 @@ Money is ``decimal(20,6)`` so that sums do not depend on partitioning; timestamp
 
 from __future__ import annotations
 
+import re
+
 MONEY = "decimal(20,6)"
 
 POSITIONS = (
@@ -14,7 +16,14 @@ POSITIONS = (
     f"net_value {MONEY}, extra_info string"
 )
 
-POSITION_COLUMNS = [c.strip().split(" ")[0] for c in POSITIONS.split(",")]
+
+
+def column_names(ddl: str) -> list[str]:
+    """Column names of a DDL schema string (commas inside type parameters are skipped)."""
+    return [m.group(1) for m in re.finditer(r"(?:^|,)\s*([A-Za-z_][A-Za-z0-9_]*)\s", re.sub(r"\([^)]*\)", "", ddl))]
+
+
+POSITION_COLUMNS = column_names(POSITIONS)
 
 REVENUE = (
     "reference_date date, revenue_date date, account_id bigint, client string, advisor string, "
