@@ -38,24 +38,26 @@ def _by_record(order_desc: bool = False) -> Window:
 def owned_changes(changes: DataFrame, owner_field: str | None = "owner_uid") -> DataFrame:
     """Annotate each change of an owned record with ``owner_before``, ``accepted`` and ``alive``.
 
-    Changes before the first create are ignored (not accepted). A later change is accepted from the
-    current owner or a privileged role. ``alive`` is False for every change after the first accepted
+    Changes before the first create are ignored (not accepted), as is any later create of the same key.
+    A later change is accepted from the current owner or a privileged role. ``alive`` is False for every change after the first accepted
     delete, which is itself the last accepted change.
     """
     w = _by_record()
     creates = F.min(F.when(F.col("op") == "create", F.col("seq"))).over(Window.partitionBy("record_key"))
     if owner_field is not None:
         set_owner = F.get_json_object(F.col("fields"), f"$.{owner_field}")
-        owner_change = F.when(F.col("op") == "create", F.col("actor_uid")).when(
+        owner_change = F.when(F.col("seq") == F.col("_first_create"), F.col("actor_uid")).when(
             (F.col("op") == "update") & is_privileged() & set_owner.isNotNull(), set_owner)
     else:
-        owner_change = F.when(F.col("op") == "create", F.col("actor_uid"))
+        owner_change = F.when(F.col("seq") == F.col("_first_create"), F.col("actor_uid"))
     c = changes.withColumn("_first_create", creates).withColumn("_owner_change", owner_change)
     c = c.withColumn("owner_before", F.last("_owner_change", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1)))
     started = F.col("_first_create").isNotNull() & (F.col("seq") >= F.col("_first_create"))
     is_first_create = F.col("seq") == F.col("_first_create")
-    ok = started & (is_first_create | is_privileged() | (F.col("actor_uid") == F.col("owner_before")))
+    # Only the first create starts a record; a later create for the same key is refused.
+    allowed = is_privileged() | (F.col("actor_uid") == F.col("owner_before"))
+    ok = started & (is_first_create | ((F.col("op") != "create") & allowed))
     c = c.withColumn("_ok", ok)
     first_delete = F.min(F.when(F.col("_ok") & (F.col("op") == "delete"), F.col("seq"))).over(
         Window.partitionBy("record_key"))
@@ -65,7 +67,7 @@ def owned_changes(changes: DataFrame, owner_field: str | None = "owner_uid") ->
         "alive", F.col("_first_delete").isNull() | (F.col("seq") < F.col("_first_delete"))
     ).withColumn(
         "reason", F.when(~F.col("accepted"), F.when(~started, "no_record").when(~before_delete, "deleted")
-                         .otherwise("not_owner"))
+                         .when(F.col("op") == "create", "exists").otherwise("not_owner"))
     )
 
 
