@@ -22,7 +22,9 @@ def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.load(table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}.{fmt}")
+    df = reader.load(table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}.{fmt}")
+    # A partition column is appended last by discovery; keep the declared column order.
+    return df.select(*schemas.column_names(schema))
 
 
 class Tables:
