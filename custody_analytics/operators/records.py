@@ -89,7 +89,7 @@ def apply_lead_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by("_owner_change", F.when(F.col("_owner_change").isNotNull(), F.col("seq"))).alias("owner_uid"),
         *[_last_set(f) for f in LEAD_FIELDS],
         F.min(F.when(F.col("op") == "create", F.col("changed_at"))).alias("created_at"),
-        F.max("changed_at").alias("updated_at"),
+        F.max_by("changed_at", "seq").alias("updated_at"),
         F.max(F.when(F.col("op") == "delete", 1)).alias("_deleted"),
     ).where(F.col("_deleted").isNull())
     total, custody = sheet_amount(F.col("total_auc")), sheet_amount(F.col("custody_auc"))
@@ -188,7 +188,7 @@ def approval_register(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[_last_set(fl) for fl in APPROVAL_FIELDS],
         F.max_by(reply, F.when(reply_op, F.col("seq"))).alias("_reply"),
         F.min(F.when(F.col("op") == "create", F.col("changed_at"))).alias("created_at"),
-        F.max("changed_at").alias("updated_at"),
+        F.max_by("changed_at", "seq").alias("updated_at"),
         F.max(F.when(F.col("op") == "delete", 1)).alias("_deleted"),
     ).where(F.col("_deleted").isNull())
     out = per.select(

@@ -16,8 +16,10 @@ def write_snapshots(df: DataFrame, path: str, date_col: str) -> None:
     """
     if df.isEmpty():
         return
+    # Rebalance by day: rows of one day land in the same output partitions where possible, and adaptive
+    # execution splits a large day into advisory-sized partitions instead of one task per day.
     (
-        df.repartition(date_col)
+        df.hint("rebalance", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
