@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from custody_analytics.operators import priorities as pr
 from custody_analytics.plans import alerts
 from custody_analytics.plans.context import ReportContext
+from custody_analytics.session import shared_root
 
 
 def _as_of(spark: SparkSession, root: str, as_of) -> Column:
@@ -53,7 +54,10 @@ def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generat
 
     ``generated_at`` defaults to 08:00 UTC of the report date, the scheduled run time.
     """
-    items = advisor_priorities(spark, root, as_of)
+    # The ranked items feed both the advisor documents and the office list: materialise them once in the
+    # shared checkpoint folder so the four alert detectors run once and survive executor loss.
+    shared_root(spark)
+    items = advisor_priorities(spark, root, as_of).checkpoint(eager=True)
     office = pr.office_priorities(items)
     ts = generated_at
     if ts is None:

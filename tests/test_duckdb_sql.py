@@ -1,4 +1,4 @@
-"""Each query equals its DuckDB reference SQL on the sample tables (same columns, same rows)."""
+"""Each query equals its DuckDB SQL (expected results) on the sample tables: same columns, same rows."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def plan_function(name: str):
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
-def test_query_matches_reference_sql(spark, data_dir, name, sample):
+def test_query_matches_duckdb_sql(spark, data_dir, name, sample):
     root = data_dir / sample
     if not root.exists():
         root = data_dir.parent / sample

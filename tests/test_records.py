@@ -27,7 +27,7 @@ def log(spark, rows):
 
 
 def replay_leads(rows):
-    """Reference replay: apply each change in order, exactly as a single-record handler would."""
+    """One-by-one replay: apply each change in order, exactly as a single-record handler would."""
     leads, gone = {}, set()
     for r in sorted(rows, key=lambda x: x["seq"]):
         key, f = r["record_key"], r.get("fields", {})
