@@ -429,3 +429,20 @@ def leads_from_sheet(imported: DataFrame, imported_at) -> DataFrame:
         "owner_uid", "name", "phone", "email", "old_account", "source", "ranking", "temperature", "status",
         "notes", "total_auc", "custody_auc", "potential_auc", ts.alias("created_at"), ts.alias("updated_at"),
     )
+
+
+def split_responses(responses: DataFrame, required_key: str | None = None,
+                    keys: tuple[str, ...] = ("account_raw", "request_date")) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) landed responses; only the latest response per ``keys`` counts.
+
+    A response is accepted with status 200, a JSON object body and, when ``required_key`` is given, a
+    non-blank value under that key. Rejects carry the account, the day and the first failed check.
+    """
+    r = latest_response(responses, list(keys)).where("is_latest").drop("is_latest")
+    reason = F.when(F.col("status") != 200, "status").when(~is_json_object(F.col("body")), "invalid_json")
+    if required_key is not None:
+        value = F.get_json_object(F.col("body"), f"$.{required_key}")
+        reason = reason.when(value.isNull() | (strip_ws(value) == ""), "missing_" + required_key)
+    r = r.withColumn("reason", reason)
+    return r.where(F.col("reason").isNull()).drop("reason"), r.where(F.col("reason").isNotNull()).select(
+        "response_id", *keys, "reason")

@@ -103,8 +103,9 @@ def apply_lead_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, rejected
 
 
-def contact_rollup(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rollup, rejected): per live lead its accepted contacts, last contact written and next follow-up.
+def contact_rollup(changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rollup, rejected, history): per live lead its accepted contacts, last contact written and next
+    follow-up; the refused contacts; and each live lead's accepted contacts, newest contact date first.
 
     A contact is accepted when, at its position in the log, its lead exists, is not deleted and the
     contact's author owns the lead or is privileged.
@@ -130,8 +131,9 @@ def contact_rollup(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     allowed = is_privileged() | (F.col("actor_uid") == F.col("owner_at"))
     cts = cts.withColumn("accepted", F.coalesce(live_at & allowed, F.lit(False)))
     follow = F.when(F.col("next_follow_up") != "", F.col("next_follow_up"))
+    live = cts.where(F.col("accepted") & F.col("_deleted").isNull())
     rollup = (
-        cts.where(F.col("accepted") & F.col("_deleted").isNull())
+        live
         .groupBy("lead_id")
         .agg(
             F.count(F.lit(1)).alias("n_contacts"),
@@ -144,7 +146,11 @@ def contact_rollup(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = cts.where(~F.col("accepted")).select(
         "seq", F.col("_contact").alias("contact_id"), "lead_id",
         F.when(~F.coalesce(live_at, F.lit(False)), "no_live_lead").otherwise("not_owner").alias("reason"))
-    return rollup, rejected
+    history = live.select(
+        "lead_id", F.col("_contact").alias("contact_id"), "seq", lenient_date(F.col("contact_date")).alias("contact_date"),
+        lenient_date(F.col("next_follow_up")).alias("next_follow_up"), F.col("actor_uid").alias("author"),
+    ).orderBy("lead_id", F.col("contact_date").desc_nulls_last(), F.col("seq").desc())
+    return rollup, rejected, history
 
 
 def ticket_status(changes: DataFrame) -> DataFrame:

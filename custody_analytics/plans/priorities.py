@@ -9,6 +9,7 @@ from custody_analytics.operators import priorities as pr
 from custody_analytics.plans import alerts
 from custody_analytics.plans.context import ReportContext
 from custody_analytics.session import shared_root
+from custody_analytics.sinks.writers import publish_documents
 
 
 def _as_of(spark: SparkSession, root: str, as_of) -> Column:
@@ -63,3 +64,34 @@ def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generat
     if ts is None:
         ts = F.to_timestamp(F.concat(_as_of(spark, root, as_of).cast("string"), F.lit(" 08:00:00")))
     return pr.priority_documents(items, office, ts)
+
+
+def run_daily_advisor_priorities(spark: SparkSession, root: str, documents: str, as_of=None, generated_at=None,
+                                 full_refresh: bool = False) -> str:
+    """Publish the day's priority documents as a new version under ``documents``; returns its folder.
+
+    Documents are upserted by ``doc_id`` over the newest earlier version: an advisor without items today
+    keeps the previous document, unless ``full_refresh`` replaces the whole set. Versions are named by
+    the run's report date, so one run per day is kept and a rerun of the same day rewrites the same
+    version from the same previous one.
+    """
+    today = daily_advisor_priorities(spark, root, as_of, generated_at)
+    day = today.select(F.date_format("generated_at", "yyyy-MM-dd")).first()[0]
+    previous = None
+    earlier = [v for v in _versions(spark, documents) if v < day]
+    if earlier and not full_refresh:
+        previous = spark.read.parquet(f"{documents}/day={earlier[-1]}")
+    published = publish_documents(today, previous, full_refresh)
+    target = f"{documents}/day={day}"
+    published.write.mode("overwrite").parquet(target)
+    return target
+
+
+def _versions(spark: SparkSession, documents: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(documents)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith("day="))

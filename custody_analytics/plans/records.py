@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custody_analytics.operators import catalog, masking, records
+from custody_analytics.operators.dimensions import Scope, scope_records
 from custody_analytics.operators import exports as catalog_exports
 from custody_analytics.sinks.writers import export_csv
 from custody_analytics.sources.tables import Tables, table_path
@@ -28,9 +29,9 @@ def apply_override_changes(spark: SparkSession, root: str) -> DataFrame:
     return records.apply_override_changes(t.advisor_overrides, t.change_log)[0]
 
 
-def apply_lead_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Current leads after the change log, ownership enforced."""
-    return records.apply_lead_changes(Tables(spark, root).change_log)[0]
+def apply_lead_changes(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
+    """Current leads after the change log, ownership enforced; an advisor sees their own leads."""
+    return scope_records(records.apply_lead_changes(Tables(spark, root).change_log)[0], scope)
 
 
 def contact_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -38,14 +39,24 @@ def contact_rollup(spark: SparkSession, root: str) -> DataFrame:
     return records.contact_rollup(Tables(spark, root).change_log)[0]
 
 
-def ticket_status(spark: SparkSession, root: str) -> DataFrame:
-    """Current support tickets with their latest privileged status."""
-    return records.ticket_status(Tables(spark, root).change_log)
+def contact_history(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
+    """Accepted contacts of live leads, newest contact date first; an advisor sees only their own leads."""
+    t = Tables(spark, root)
+    history = records.contact_rollup(t.change_log)[2]
+    if scope is None or scope.role in ("admin", "backoffice"):
+        return history
+    owned = scope_records(records.apply_lead_changes(t.change_log)[0], scope).select("lead_id")
+    return history.join(owned, "lead_id", "left_semi")
+
+
+def ticket_status(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
+    """Current support tickets with their latest privileged status; an advisor sees their own tickets."""
+    return scope_records(records.ticket_status(Tables(spark, root).change_log), scope)
 
 
-def approval_register(spark: SparkSession, root: str) -> DataFrame:
-    """Current client approvals after patches, replies and deletions."""
-    return records.approval_register(Tables(spark, root).change_log)[0]
+def approval_register(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
+    """Current client approvals after patches, replies and deletions; an advisor sees their own."""
+    return scope_records(records.approval_register(Tables(spark, root).change_log)[0], scope)
 
 
 def masked_history_copy(spark: SparkSession, root: str, salt: str = DEMO_SALT) -> DataFrame:

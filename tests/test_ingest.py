@@ -166,3 +166,15 @@ def test_lead_sheet_import(spark):
            for r in ingest.import_leads(table(spark, schemas.LEAD_SHEET, rows)).collect()}
     assert got == {3: ("rejected", "temperature", "Ana", 12.5, None, 12.5), 4: ("rejected", "ranking", "Bia", None, None, 0.0),
                    5: ("accepted", None, "Caio", 10.0, 2.5, 7.5)}
+
+
+def test_split_responses_generic(spark):
+    df = responses(spark, [
+        {"response_id": 1, "account_raw": "1", "request_date": D(2025, 12, 1), "body": {"AccountNumber": "1"}},
+        {"response_id": 2, "account_raw": "2", "request_date": D(2025, 12, 1), "body": {"Other": 1}},
+        {"response_id": 3, "account_raw": "3", "request_date": D(2025, 12, 1), "body": "{", "status": 500},
+    ])
+    accepted, rejected = ingest.split_responses(df, "AccountNumber")
+    assert [r["response_id"] for r in accepted.collect()] == [1]
+    assert sorted((r["response_id"], r["reason"]) for r in rejected.collect()) == [(2, "missing_AccountNumber"),
+                                                                                   (3, "status")]

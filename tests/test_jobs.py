@@ -95,3 +95,21 @@ def test_masked_copy_writes_joinable_tables(spark, data_dir, scratch):
     rev = scan_table(spark, dest, "revenue").select(F.col("account_id").cast("string").alias("a")).distinct()
     pos = scan_table(spark, dest, "positions").select(F.col("account_raw").alias("a")).distinct()
     assert rev.join(pos, "a").count() > 0
+
+
+def test_daily_priority_documents_upsert_by_day(spark, data_dir, scratch):
+    from custody_analytics.plans import priorities
+
+    docs = str(scratch / "docs")
+    root = str(data_dir / "sf0.01")
+    first = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-27 08:00:00")
+    day1 = {r["doc_id"] for r in spark.read.parquet(first).collect()}
+    second = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-28 08:00:00")
+    again = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-28 08:00:00")
+    assert second == again
+    rows = spark.read.parquet(second).collect()
+    assert {r["doc_id"] for r in rows} == day1
+    assert len(rows) == len(day1)
+    refreshed = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-28 08:00:00",
+                                                        full_refresh=True)
+    assert {r["doc_id"] for r in spark.read.parquet(refreshed).collect()} == day1

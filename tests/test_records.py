@@ -116,9 +116,10 @@ def test_contacts_need_a_live_lead_and_its_owner(spark):
         {"seq": 7, "entity": "contact", "op": "create", "record_key": "c4", "actor_uid": "u1", "actor_role": "assessor",
          "fields": {"lead_id": "L", "contact_date": "2025-10-01"}},
     ]
-    rollup, rejected = records.contact_rollup(log(spark, rows))
+    rollup, rejected, history = records.contact_rollup(log(spark, rows))
     assert [tuple(r) for r in rollup.collect()] == [("L", 2, D(2025, 5, 1), D(2025, 8, 1))]
     assert sorted(r["contact_id"] for r in rejected.collect()) == ["c0", "c2", "c4"]
+    assert [r["contact_id"] for r in history.collect()] == ["c1", "c3"]
 
 
 def test_override_fold(spark):
