@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import strip_ws
 from custody_analytics.functions.money import money, ratio, round_money
-from custody_analytics.operators.dimensions import LENDING, enrich_accounts
+from custody_analytics.operators.dimensions import LENDING, enrich_accounts, restrict
 from custody_analytics.operators.history import auc_change
 from custody_analytics.operators.positions import CASH, OPTIONS, account_auc, counts_toward_auc, with_account
 from custody_analytics.operators.periods import latest_snapshot
@@ -33,13 +33,13 @@ def _enrich(df: DataFrame, names: DataFrame, advisors: DataFrame) -> DataFrame:
 
 
 def idle_cash(positions: DataFrame, names: DataFrame, advisors: DataFrame, minimum: float = MIN_CASH,
-              n: int | None = 50) -> DataFrame:
+              n: int | None = 50, allowed: DataFrame | None = None) -> DataFrame:
     """Accounts whose cash (current account plus invested cash) is at least ``minimum`` today.
 
     With ``n`` (interactive) the top ``n`` by cash with cash as a share of AuC; without (batch) every
     such account and no share.
     """
-    snap = with_account(latest_snapshot(positions))
+    snap = restrict(with_account(latest_snapshot(positions)), allowed)
     if n is None:
         per = snap.where(F.col("asset_class") == CASH).groupBy("account").agg(money("gross_value").alias("cash"))
         per = per.where(F.col("cash") >= minimum)
@@ -58,13 +58,13 @@ def idle_cash(positions: DataFrame, names: DataFrame, advisors: DataFrame, minim
 
 
 def upcoming_maturities(positions: DataFrame, names: DataFrame, advisors: DataFrame, as_of, horizon_days: int,
-                        n: int | None, by_subclass: bool) -> DataFrame:
+                        n: int | None, by_subclass: bool, allowed: DataFrame | None = None) -> DataFrame:
     """Holdings maturing in ``[as_of, as_of + horizon_days]``, excluding stocks, cash, lending and options.
 
     Interactive: 90 days, keyed also by subclass, the first ``n`` by maturity. Batch: 30 days, no limit.
     """
     a = as_date(as_of)
-    rows = with_account(latest_snapshot(positions)).where(
+    rows = restrict(with_account(latest_snapshot(positions)), allowed).where(
         F.col("maturity_date").between(a, F.date_add(a, horizon_days))
         & F.col("asset_class").isNotNull()
         & ~F.col("asset_class").isin(*NOT_MATURING)
@@ -84,7 +84,7 @@ def upcoming_maturities(positions: DataFrame, names: DataFrame, advisors: DataFr
 
 
 def lowest_roa_accounts(revenue: DataFrame, positions: DataFrame, names: DataFrame, advisors: DataFrame, as_of,
-                        n: int = 50, annualization: int = 12) -> DataFrame:
+                        n: int = 50, annualization: int = 12, allowed: DataFrame | None = None) -> DataFrame:
     """The ``n`` accounts with the lowest revenue over their mean daily AuC since twelve months ago.
 
     Revenue is the gross revenue of lines with a non-blank advisor billed since then (no upper bound); the
@@ -103,7 +103,7 @@ def lowest_roa_accounts(revenue: DataFrame, positions: DataFrame, names: DataFra
         .agg(F.sum("gross_value").alias("_d"))
     )
     avg = daily.groupBy("account").agg(round_money(F.avg("_d")).alias("avg_auc"))
-    both = rev.join(avg, "account").where(F.col("avg_auc") > 0)
+    both = restrict(rev.join(avg, "account").where(F.col("avg_auc") > 0), allowed)
     both = both.withColumn("roa_pct", ratio(F.col("gross_revenue"), F.col("avg_auc"), 100.0 * annualization, 4))
     top = both.orderBy(F.col("roa_pct").asc(), "account").limit(n)
     return _enrich(top, names, advisors).select(
@@ -112,14 +112,15 @@ def lowest_roa_accounts(revenue: DataFrame, positions: DataFrame, names: DataFra
 
 
 def dormant_accounts(revenue: DataFrame, positions: DataFrame, names: DataFrame, advisors: DataFrame, as_of,
-                     days: int, n: int | None, never_billed_from: dt.date | None) -> DataFrame:
+                     days: int, n: int | None, never_billed_from: dt.date | None,
+                     allowed: DataFrame | None = None) -> DataFrame:
     """Funded accounts (AuC above 1,000 today) with no revenue for strictly more than ``days`` days.
 
     Never-billed accounts count from ``never_billed_from`` (batch: 2020-01-01) or, when it is None,
     from their first stored snapshot (interactive).
     """
     a = as_date(as_of)
-    funded = account_auc(latest_snapshot(positions)).where(F.col("auc") > MIN_FUNDED_AUC)
+    funded = restrict(account_auc(latest_snapshot(positions)).where(F.col("auc") > MIN_FUNDED_AUC), allowed)
     last_rev = revenue.groupBy(F.col("account_id").cast("string").alias("account")).agg(
         F.max("reference_date").alias("last_revenue_date")
     )
@@ -142,12 +143,13 @@ def dormant_accounts(revenue: DataFrame, positions: DataFrame, names: DataFrame,
 
 
 def auc_drops(positions: DataFrame, names: DataFrame, advisors: DataFrame, lag_days: int = 60,
-              n: int | None = 50) -> DataFrame:
+              n: int | None = 50, allowed: DataFrame | None = None) -> DataFrame:
     """Accounts on both the latest snapshot and the one ``lag_days`` earlier whose AuC fell.
 
     Most negative change first; ``n`` limits the interactive list.
     """
-    ch = auc_change(positions, lag_days).where(F.col("prior_auc").isNotNull() & (F.col("auc") < F.col("prior_auc")))
+    ch = restrict(auc_change(positions, lag_days), allowed).where(
+        F.col("prior_auc").isNotNull() & (F.col("auc") < F.col("prior_auc")))
     ch = ch.withColumn("delta", (F.col("auc") - F.col("prior_auc")).cast("decimal(38,2)")).withColumn(
         "change_pct", ratio(F.col("delta"), F.col("prior_auc"), 100.0, 1)
     )

@@ -132,6 +132,19 @@ def scope_positions(df: DataFrame, advisors: DataFrame, scope: Scope | None) ->
     return df.join(allowed, "account", "left_semi")
 
 
+def allowed_accounts(advisors: DataFrame, scope: Scope | None) -> DataFrame | None:
+    """Accounts a scope may see (``account`` column), or None when it sees every account."""
+    name = scope.advisor_filter() if scope else None
+    if name is None:
+        return None
+    return advisors.where(F.upper(strip_ws(F.col("advisor"))) == name).select("account")
+
+
+def restrict(df: DataFrame, allowed: DataFrame | None) -> DataFrame:
+    """Keep rows (keyed by ``account``) of allowed accounts; no-op without a restriction."""
+    return df if allowed is None else df.join(allowed, "account", "left_semi")
+
+
 def scope_positions_by(df: DataFrame, advisors: DataFrame, advisor: Column) -> DataFrame:
     """As ``scope_positions`` with the advisor given as a column (for example a scalar subquery)."""
     allowed = advisors.where(F.upper(strip_ws(F.col("advisor"))) == F.upper(strip_ws(advisor))).select("account")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import canonical_account, strip_ws
 from custody_analytics.functions.money import money, round_money
-from custody_analytics.operators.dimensions import LENDING, enrich_accounts
+from custody_analytics.operators.dimensions import LENDING, enrich_accounts, restrict
 from custody_analytics.operators.periods import latest_date, latest_snapshot
 
 CASH = "Caixa"
@@ -56,11 +56,15 @@ def account_auc_latest(positions: DataFrame) -> DataFrame:
     )
 
 
-def auc_by_account_class(positions: DataFrame, names: DataFrame, advisors: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The current book: AuC per account and class with client, advisor and investor profile."""
+def auc_by_account_class(positions: DataFrame, names: DataFrame, advisors: DataFrame, profiles: DataFrame,
+                         allowed: DataFrame | None = None) -> DataFrame:
+    """The current book: AuC per account and class with client, advisor and investor profile.
+
+    ``allowed`` (accounts) restricts the rows to a scope; the latest date stays table-wide.
+    """
     snap = latest_snapshot(positions)
     agg = (
-        with_account(snap.where(counts_toward_auc()))
+        restrict(with_account(snap.where(counts_toward_auc())), allowed)
         .groupBy("account", "asset_class")
         .agg(money("gross_value").alias("auc"), F.max("snapshot_date").alias("snapshot_date"))
     )
@@ -88,12 +92,15 @@ def largest_account(positions: DataFrame) -> Column:
     return top.select("account").scalar()
 
 
-def account_holdings(positions: DataFrame, account: str | Column) -> DataFrame:
-    """Detailed current holdings of one account (any padded form matches), lending excluded."""
+def account_holdings(positions: DataFrame, account: str | Column, allowed: DataFrame | None = None) -> DataFrame:
+    """Detailed current holdings of one account (any padded form matches), lending excluded.
+
+    With ``allowed``, an account outside the caller's scope yields no rows.
+    """
     acc = F.lit(account) if isinstance(account, str) else account
-    rows = with_account(latest_snapshot(positions).where(counts_toward_auc())).where(
+    rows = restrict(with_account(latest_snapshot(positions).where(counts_toward_auc())).where(
         F.col("account") == canonical_account(acc)
-    )
+    ), allowed)
     blank = F.lit("")
     return rows.select(
         "asset_class",
@@ -106,9 +113,10 @@ def account_holdings(positions: DataFrame, account: str | Column) -> DataFrame:
     ).orderBy("asset_class", F.col("gross_value").desc())
 
 
-def class_holdings(positions: DataFrame, asset_class: str, names: DataFrame, advisors: DataFrame) -> DataFrame:
+def class_holdings(positions: DataFrame, asset_class: str, names: DataFrame, advisors: DataFrame,
+                   allowed: DataFrame | None = None) -> DataFrame:
     """Every current holding of one class across accounts, largest first, not aggregated."""
-    rows = with_account(latest_snapshot(positions).where(F.col("asset_class") == asset_class))
+    rows = restrict(with_account(latest_snapshot(positions).where(F.col("asset_class") == asset_class)), allowed)
     return (
         enrich_accounts(rows.select("account", "name", "maturity_date", "gross_value"), names, advisors)
         .select("account", "client", "advisor", "name", "maturity_date", "gross_value")
@@ -116,24 +124,24 @@ def class_holdings(positions: DataFrame, asset_class: str, names: DataFrame, adv
     )
 
 
-def auc_summary(positions: DataFrame) -> DataFrame:
+def auc_summary(positions: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
     """One row: total AuC, exact count of distinct accounts and the snapshot date.
 
     An empty table gives ``(0, 0, null)``.
     """
     latest = latest_date(positions, "snapshot_date")
-    kept = with_account(positions.where((F.col("snapshot_date") == latest) & counts_toward_auc()))
+    kept = restrict(with_account(positions.where((F.col("snapshot_date") == latest) & counts_toward_auc())), allowed)
     return kept.agg(
         F.coalesce(money("gross_value"), F.lit(0).cast("decimal(38,2)")).alias("auc"),
         F.count_distinct("account").alias("active_accounts"),
     ).select("auc", "active_accounts", latest.alias("snapshot_date"))
 
 
-def option_positions(positions: DataFrame, names: DataFrame) -> DataFrame:
+def option_positions(positions: DataFrame, names: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
     """Option rows on the latest day that has options (which may precede the latest snapshot)."""
     opts = positions.where(F.col("asset_class") == OPTIONS)
     day = latest_date(opts, "snapshot_date")
-    rows = with_account(opts.where(F.col("snapshot_date") == day))
+    rows = restrict(with_account(opts.where(F.col("snapshot_date") == day)), allowed)
     out = rows.join(names, "account", "left").withColumn("client", F.coalesce("client", F.lit("")))
     return out.select(
         "account", "client", "subclass", "name", "ticker", "maturity_date", "side", "quantity", "price",

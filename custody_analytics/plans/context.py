@@ -15,11 +15,12 @@ from custody_analytics.sources.tables import Tables
 class ReportContext:
     """Tables under ``root`` plus the report date; dimensions are built once per plan."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self._as_of = as_of
+        self.scope = scope
 
     @cached_property
     def as_of(self) -> Column:
@@ -36,6 +37,11 @@ class ReportContext:
     def advisors(self) -> DataFrame:
         return dim.advisor_by_account(self.tables.advisor_base, self.tables.advisor_overrides, self.as_of)
 
+    @cached_property
+    def allowed(self) -> DataFrame | None:
+        """Accounts the scope may see (through the advisor map, case ignored), or None for all."""
+        return dim.allowed_accounts(self.advisors, self.scope)
+
     @cached_property
     def profiles(self) -> DataFrame:
         return dim.latest_profile(self.tables.suitability)
