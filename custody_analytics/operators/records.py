@@ -1,9 +1,9 @@
 """Folds of the application change log into current records.
 
 The log holds ``(seq, entity, op, record_key, actor_uid, actor_role, changed_at, fields)``; ``fields`` is the
-JSON of the values a change sets. Replaying a record's changes one by one is expressed with windows over
-``record_key`` ordered by ``seq`` and with arg-max aggregates, so every record folds in parallel. A record's
-own history is short, so its window partition stays small.
+JSON of the values a change sets. Replaying a record's changes one by one is expressed with aggregates
+(arg-max per field), aggregates joined back, and a two-level ordered scan for the running owner, so every
+record folds in parallel and even one very busy record is split across tasks.
 
 Ownership never depends on rejected changes: only a record's creation and privileged changes move its
 owner, and privileged changes are always accepted. The owner before each change is therefore a running
@@ -31,41 +31,59 @@ def is_privileged(role: Column | None = None) -> Column:
     return (F.col("actor_role") if role is None else role).isin(*PRIVILEGED)
 
 
-def _by_record(order_desc: bool = False) -> Window:
-    return Window.partitionBy("record_key").orderBy(F.col("seq").desc() if order_desc else F.col("seq"))
+# Span of sequence numbers folded by one task when a record's log is scanned in order.
+SEQ_CHUNK = 1_000_000
 
 
-def owned_changes(changes: DataFrame, owner_field: str | None = "owner_uid") -> DataFrame:
-    """Annotate each change of an owned record with ``owner_before``, ``accepted`` and ``alive``.
+def with_last_before(events: DataFrame, key: str, value: str, out: str, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` among earlier rows (smaller ``seq``) of the same ``key``.
+
+    A two-level scan, so that one key's log never lands in a single task: rows are cut into
+    ``(key, seq // chunk)`` partitions and scanned locally; each chunk's last value is then carried into
+    the following chunks by a scan over the per-chunk summaries, which hold one row per chunk.
+    """
+    e = events.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    local = Window.partitionBy(key, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    e = e.withColumn("_local", F.last(value, ignorenulls=True).over(local))
+    per_chunk = e.groupBy(key, "_chunk").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col("seq"))).alias("_chunk_last"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(key, "_chunk", F.last("_chunk_last", ignorenulls=True).over(earlier).alias("_carry"))
+    return (e.join(carry, [key, "_chunk"], "left")
+            .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
+            .drop("_chunk", "_local", "_carry"))
+
+
+def owned_changes(changes: DataFrame, owner_field: str | None = "owner_uid", chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Annotate each change of an owned record with ``owner_before``, ``accepted`` and ``reason``.
 
     Changes before the first create are ignored (not accepted), as is any later create of the same key.
-    A later change is accepted from the current owner or a privileged role. ``alive`` is False for every change after the first accepted
-    delete, which is itself the last accepted change.
+    A later change is accepted from the current owner or a privileged role. Every change after the first
+    accepted delete is refused; that delete is the record's last accepted change.
+
+    Per-record minimums are aggregates joined back (adaptive execution splits a skewed record), and the
+    running owner uses ``with_last_before``, so no step needs one record's whole log in one task.
     """
-    w = _by_record()
-    creates = F.min(F.when(F.col("op") == "create", F.col("seq"))).over(Window.partitionBy("record_key"))
+    creates = changes.groupBy("record_key").agg(F.min(F.when(F.col("op") == "create", F.col("seq"))).alias("_first_create"))
+    c = changes.join(creates, "record_key", "left")
     if owner_field is not None:
         set_owner = F.get_json_object(F.col("fields"), f"$.{owner_field}")
         owner_change = F.when(F.col("seq") == F.col("_first_create"), F.col("actor_uid")).when(
             (F.col("op") == "update") & is_privileged() & set_owner.isNotNull(), set_owner)
     else:
         owner_change = F.when(F.col("seq") == F.col("_first_create"), F.col("actor_uid"))
-    c = changes.withColumn("_first_create", creates).withColumn("_owner_change", owner_change)
-    c = c.withColumn("owner_before", F.last("_owner_change", ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)))
+    c = with_last_before(c.withColumn("_owner_change", owner_change), "record_key", "_owner_change", "owner_before",
+                         chunk)
     started = F.col("_first_create").isNotNull() & (F.col("seq") >= F.col("_first_create"))
     is_first_create = F.col("seq") == F.col("_first_create")
     # Only the first create starts a record; a later create for the same key is refused.
     allowed = is_privileged() | (F.col("actor_uid") == F.col("owner_before"))
-    ok = started & (is_first_create | ((F.col("op") != "create") & allowed))
-    c = c.withColumn("_ok", ok)
-    first_delete = F.min(F.when(F.col("_ok") & (F.col("op") == "delete"), F.col("seq"))).over(
-        Window.partitionBy("record_key"))
-    c = c.withColumn("_first_delete", first_delete)
+    c = c.withColumn("_ok", started & (is_first_create | ((F.col("op") != "create") & allowed)))
+    deletes = c.groupBy("record_key").agg(
+        F.min(F.when(F.col("_ok") & (F.col("op") == "delete"), F.col("seq"))).alias("_first_delete"))
+    c = c.join(deletes, "record_key", "left")
     before_delete = F.col("_first_delete").isNull() | (F.col("seq") <= F.col("_first_delete"))
     return c.withColumn("accepted", F.col("_ok") & before_delete).withColumn(
-        "alive", F.col("_first_delete").isNull() | (F.col("seq") < F.col("_first_delete"))
-    ).withColumn(
         "reason", F.when(~F.col("accepted"), F.when(~started, "no_record").when(~before_delete, "deleted")
                          .when(F.col("op") == "create", "exists").otherwise("not_owner"))
     )
@@ -81,9 +99,9 @@ def _last_set(field: str) -> Column:
 LEAD_FIELDS = ["name", "status", "ranking", "temperature", "notes", "total_auc", "custody_auc"]
 
 
-def apply_lead_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_lead_changes(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFrame, DataFrame]:
     """(leads, rejected): current leads after ownership checks, and the refused changes with a reason."""
-    c = owned_changes(changes.where(F.col("entity") == "lead"))
+    c = owned_changes(changes.where(F.col("entity") == "lead"), chunk=chunk)
     acc = c.where("accepted")
     leads = acc.groupBy("record_key").agg(
         F.max_by("_owner_change", F.when(F.col("_owner_change").isNotNull(), F.col("seq"))).alias("owner_uid"),
@@ -103,14 +121,14 @@ def apply_lead_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, rejected
 
 
-def contact_rollup(changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def contact_rollup(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rollup, rejected, history): per live lead its accepted contacts, last contact written and next
     follow-up; the refused contacts; and each live lead's accepted contacts, newest contact date first.
 
     A contact is accepted when, at its position in the log, its lead exists, is not deleted and the
     contact's author owns the lead or is privileged.
     """
-    leads = owned_changes(changes.where(F.col("entity") == "lead"))
+    leads = owned_changes(changes.where(F.col("entity") == "lead"), chunk=chunk)
     spans = leads.groupBy("record_key").agg(
         F.first("_first_create").alias("_created"), F.first("_first_delete").alias("_deleted"))
     owners = leads.where(F.col("_owner_change").isNotNull()).select(
@@ -122,8 +140,7 @@ def contact_rollup(changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
         F.col("record_key").alias("_contact"), "actor_uid", "actor_role", f["contact_date"].alias("contact_date"),
         f["next_follow_up"].alias("next_follow_up"))
     timeline = owners.unionByName(contacts, allowMissingColumns=True)
-    w = Window.partitionBy("lead_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    timeline = timeline.withColumn("owner_at", F.last("_owner", ignorenulls=True).over(w))
+    timeline = with_last_before(timeline, "lead_id", "_owner", "owner_at", chunk)
     cts = timeline.where(F.col("_contact").isNotNull()).join(
         spans.withColumnRenamed("record_key", "lead_id"), "lead_id", "left")
     live_at = F.col("_created").isNotNull() & (F.col("seq") > F.col("_created")) & (

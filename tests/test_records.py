@@ -82,10 +82,10 @@ def random_lead_log(seed: int, n: int = 120):
 
 
 def test_lead_fold_equals_replay(spark):
-    for seed in range(4):
+    for seed, chunk in [(0, 1_000_000), (1, 7), (2, 1), (3, 25)]:
         rows = random_lead_log(seed)
         want = replay_leads(rows)
-        leads, rejected = records.apply_lead_changes(log(spark, rows))
+        leads, rejected = records.apply_lead_changes(log(spark, rows), chunk=chunk)
         got = {r["lead_id"]: r for r in leads.collect()}
         assert set(got) == set(want), seed
         for key, w in want.items():
@@ -118,6 +118,8 @@ def test_contacts_need_a_live_lead_and_its_owner(spark):
     ]
     rollup, rejected, history = records.contact_rollup(log(spark, rows))
     assert [tuple(r) for r in rollup.collect()] == [("L", 2, D(2025, 5, 1), D(2025, 8, 1))]
+    small_chunks = records.contact_rollup(log(spark, rows), chunk=2)[0]
+    assert [tuple(r) for r in small_chunks.collect()] == [("L", 2, D(2025, 5, 1), D(2025, 8, 1))]
     assert sorted(r["contact_id"] for r in rejected.collect()) == ["c0", "c2", "c4"]
     assert [r["contact_id"] for r in history.collect()] == ["c1", "c3"]
 
