@@ -161,17 +161,23 @@ def quote_symbol(underlying: Column) -> Column:
     return F.coalesce(F.try_element_at(aliases, underlying), F.concat(underlying, F.lit(".SA")))
 
 
-def underlying_prices(options: DataFrame, quotes: DataFrame, as_of, history_days: int = 5) -> DataFrame:
+def underlying_prices(options: DataFrame, quotes: DataFrame, as_of, history_days: int = 5,
+                      aliases: DataFrame | None = None) -> DataFrame:
     """``underlying, price``: last non-null close among each symbol's latest ``history_days`` quote days.
 
-    Underlyings without such a close are omitted.
+    ``aliases`` (``underlying, symbol``) replaces the built-in alias list when given; other underlyings
+    are quoted as the ticker plus ``.SA``. Underlyings without such a close are omitted.
     """
     under = (
         options.select(underlying_of(F.col("extra_info")).alias("underlying"))
         .where(F.col("underlying").isNotNull())
         .distinct()
-        .withColumn("symbol", quote_symbol(F.col("underlying")))
     )
+    if aliases is None:
+        under = under.withColumn("symbol", quote_symbol(F.col("underlying")))
+    else:
+        under = under.join(aliases.select("underlying", F.col("symbol").alias("_alias")), "underlying", "left").select(
+            "underlying", F.coalesce(F.col("_alias"), F.concat(F.col("underlying"), F.lit(".SA"))).alias("symbol"))
     recent = quotes.where(F.col("quote_date") <= as_date(as_of)).withColumn(
         "_d", F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.col("quote_date").desc()))
     )

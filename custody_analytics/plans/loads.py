@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from custody_analytics import schemas
 from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import canonical_account, strip_ws
-from custody_analytics.operators import ingest
+from custody_analytics.operators import ingest, masking
 from custody_analytics.operators.periods import latest_date, latest_snapshot
 from custody_analytics.sinks.writers import append_new, write_snapshots
 from custody_analytics.sources.landing import landing_manifest as _manifest
@@ -126,12 +126,14 @@ def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
 # ── Jobs that write ─────────────────────────────────────────────────────────
 
 
-def run_daily_position_load(spark: SparkSession, landing_root: str, warehouse: str, as_of=None) -> dict[str, DataFrame]:
+def run_daily_position_load(spark: SparkSession, landing_root: str, warehouse: str, as_of=None,
+                            mask_salt: str | None = None) -> dict[str, DataFrame]:
     """Load landed position responses into the warehouse.
 
     1. Decide each response's outcome against the days already stored in ``warehouse/positions``.
     2. Quarantine rejected responses (account, day, reason) under ``warehouse/position_rejects``.
-    3. Flatten loaded bodies and replace only those days in ``warehouse/positions``.
+    3. Flatten loaded bodies and replace only those days in ``warehouse/positions`` (masked with the demo
+       positions policy when ``mask_salt`` is given, for a pseudonymised tenant).
     4. Append newly seen accounts to ``warehouse/first_seen``.
 
     Every step is idempotent, so a rerun after a stop yields the same tables.
@@ -144,6 +146,8 @@ def run_daily_position_load(spark: SparkSession, landing_root: str, warehouse: s
                                                                      "reason")
     write_snapshots(rejects, table_path(warehouse, "position_rejects"), "request_date")
     loaded = ingest.flatten_positions(outcomes.where(F.col("outcome") == "loaded").withColumn("status", F.lit(200)))
+    if mask_salt is not None:
+        loaded = masking.apply_policy(loaded, masking.DEFAULT_POLICIES["positions"], mask_salt)
     write_snapshots(loaded, table_path(warehouse, "positions"), "snapshot_date")
     appended = append_new(spark, first_seen_rows(Tables(spark, warehouse).positions, stored.first_seen),
                           table_path(warehouse, "first_seen"), "account", schemas.FIRST_SEEN)

@@ -104,3 +104,21 @@ def test_priority_score_with_all_four_alerts(spark):
     assert row["score"] == 8
     assert row["alerts"] == ["cash", "maturity", "dormant", "drop"]
     assert row["cash"] == Decimal("8000.00")
+
+
+def test_underlying_prices_aliases_and_history_window(spark):
+    from custody_analytics.operators.positions import underlying_prices
+
+    opts = spark.createDataFrame([("Strike: 1 | Ref: VALEON | PM: 2",), ("Ref: ABCD3",), ("Ref:  | PM: 1",),
+                                  ("Ref: NOPE3",)], "extra_info string")
+    q = spark.createDataFrame([
+        ("VALE3.SA", D(2025, 11, 28), None), ("VALE3.SA", D(2025, 11, 27), 61.234),
+        ("ABCD3.SA", D(2025, 11, 28), None), ("ABCD3.SA", D(2025, 11, 27), None), ("ABCD3.SA", D(2025, 11, 26), None),
+        ("ABCD3.SA", D(2025, 11, 25), None), ("ABCD3.SA", D(2025, 11, 24), None), ("ABCD3.SA", D(2025, 11, 21), 9.0),
+        ("VALE3.SA", D(2025, 12, 1), 99.0),
+    ], "symbol string, quote_date date, close double")
+    got = {r["underlying"]: r["price"] for r in underlying_prices(opts, q, AS_OF).collect()}
+    assert got == {"VALEON": 61.23}
+    custom = spark.createDataFrame([("ABCD3", "VALE3.SA")], "underlying string, symbol string")
+    got = {r["underlying"]: r["price"] for r in underlying_prices(opts, q, AS_OF, aliases=custom).collect()}
+    assert got == {"ABCD3": 61.23}
