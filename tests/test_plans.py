@@ -49,3 +49,47 @@ def test_repartitioning_changes_nothing(spark, data_dir):
     a = sorted(tuple(r) for r in account_auc(p).collect())
     b = sorted(tuple(r) for r in account_auc(p.repartition(13, "snapshot_date")).collect())
     assert a == b
+
+
+def test_latest_day_prunes_partitions(spark, data_dir, scratch):
+    from custody_analytics.plans.book import account_auc_latest
+    from custody_analytics.sinks import write_snapshots
+    from custody_analytics.sources.tables import table_path
+
+    write_snapshots(scan_table(spark, str(data_dir / "sf0.001"), "positions"), table_path(str(scratch), "positions"),
+                    "snapshot_date")
+    df = account_auc_latest(spark, str(scratch))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "= Subquery subquery" in plan
+    assert "ReadSchema: struct<>" in plan  # the latest-day subquery reads no data columns
+    flat = sorted(tuple(r) for r in account_auc_latest(spark, str(data_dir / "sf0.001")).collect())
+    assert sorted(tuple(r) for r in df.collect()) == flat
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_dimension_keys_are_unique(spark, data_dir, sample):
+    from pyspark.sql import functions as F
+
+    from custody_analytics.plans import book
+
+    root = str(data_dir / sample)
+    for fn, key in [(book.account_advisor_map, "account_id"), (book.account_client_names, "account_id"),
+                    (book.latest_account_profile, "account")]:
+        df = fn(spark, root)
+        assert df.groupBy(key).count().where(F.col("count") > 1).count() == 0
+
+
+def test_class_totals_reconcile_with_headline(spark, data_dir):
+    from decimal import Decimal
+
+    from custody_analytics.plans import book
+
+    root = str(data_dir / "sf0.01")
+    by_class = sum(r["auc"] for r in book.auc_by_class(spark, root).collect())
+    headline = book.auc_summary(spark, root).first()["auc"]
+    accounts = book.account_auc_latest(spark, root).count()
+    # Per account-class values are rounded before summing: at most half a cent each.
+    rows = book.auc_by_account_class(spark, root).count()
+    assert abs(by_class - headline) <= Decimal("0.005") * rows
+    assert book.auc_summary(spark, root).first()["active_accounts"] == accounts
