@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import canonical_account, strip_ws
-from custody_analytics.functions.money import money, round_money
+from custody_analytics.functions.money import money, ratio, round_money
 from custody_analytics.operators.dimensions import LENDING, enrich_accounts, restrict
 from custody_analytics.operators.periods import latest_date, latest_snapshot
 
@@ -268,3 +268,46 @@ def advisor_scoped_positions(positions: DataFrame, advisors: DataFrame, advisor:
     return rows.join(allowed, "account", "left_semi").select(
         "account", "account_raw", "snapshot_date", "asset_class", "name", "gross_value", "net_value"
     )
+
+
+def maturity_ladder(positions: DataFrame, as_of, months: int = 12, excluded: tuple[str, ...] = ()) -> DataFrame:
+    """Value maturing per calendar month and class over ``[as_of, as_of + months]`` on the latest snapshot.
+
+    Classes that do not mature (stocks, cash, lending, options) and null classes are excluded, as in the
+    maturity alerts. ``holdings`` counts rows, ``accounts`` distinct canonical accounts.
+    """
+    a = as_date(as_of)
+    rows = with_account(latest_snapshot(positions)).where(
+        F.col("maturity_date").between(a, F.add_months(a, months))
+        & F.col("asset_class").isNotNull() & ~F.col("asset_class").isin(*excluded)
+    )
+    return (
+        rows.groupBy(F.trunc("maturity_date", "month").alias("month"), "asset_class")
+        .agg(money("gross_value").alias("value"), F.count(F.lit(1)).alias("holdings"),
+             F.count_distinct("account").alias("accounts"))
+        .orderBy("month", "asset_class")
+    )
+
+
+def class_allocation_drift(positions: DataFrame, prior_date: Column) -> DataFrame:
+    """Per account on both the latest snapshot and ``prior_date``: each class's share of AuC then and now.
+
+    Shares are percentages of the account's AuC rounded to 2 places (0 for a class absent on one date);
+    ``drift_pct`` is the change in share. One pass reads both days; accounts are aggregated before the
+    per-account totals are joined back.
+    """
+    latest = latest_date(positions, "snapshot_date")
+    both = with_account(positions.where(
+        ((F.col("snapshot_date") == latest) | (F.col("snapshot_date") == prior_date)) & counts_toward_auc()))
+    now = F.when(F.col("snapshot_date") == latest, F.col("gross_value"))
+    then = F.when(F.col("snapshot_date") == prior_date, F.col("gross_value"))
+    per_class = both.groupBy("account", "asset_class").agg(F.sum(now).alias("_now"), F.sum(then).alias("_then"))
+    totals = both.groupBy("account").agg(F.sum(now).alias("_tnow"), F.sum(then).alias("_tthen")).where(
+        (F.col("_tnow") > 0) & (F.col("_tthen") > 0))
+    j = per_class.join(totals, "account")
+    share = ratio(F.coalesce(F.col("_now"), F.lit(0)), F.col("_tnow"), 100.0, 2)
+    prior = ratio(F.coalesce(F.col("_then"), F.lit(0)), F.col("_tthen"), 100.0, 2)
+    return j.select(
+        "account", "asset_class", share.alias("share_pct"), prior.alias("prior_share_pct"),
+        F.round(share - prior, 2).alias("drift_pct"),
+    ).orderBy("account", "asset_class")

@@ -114,3 +114,19 @@ def advisor_scoped_positions(spark: SparkSession, root: str, advisor: str | None
     ctx = ReportContext(spark, root, as_of)
     who = F.lit(advisor) if advisor is not None else pos.busiest_advisor(ctx.advisors)
     return pos.advisor_scoped_positions(ctx.tables.positions, ctx.advisors, who)
+
+
+def maturity_ladder(spark: SparkSession, root: str, as_of=None, months: int = 12) -> DataFrame:
+    """Value maturing per month and class over the next twelve months, for reinvestment planning."""
+    from custody_analytics.operators.alerts import NOT_MATURING
+
+    ctx = ReportContext(spark, root, as_of)
+    return pos.maturity_ladder(ctx.tables.positions, ctx.as_of, months, NOT_MATURING)
+
+
+def class_allocation_drift(spark: SparkSession, root: str, lag_days: int = 30) -> DataFrame:
+    """Each account's class shares on the latest snapshot against the snapshot ``lag_days`` earlier."""
+    from custody_analytics.operators.periods import prior_snapshot_date
+
+    positions = ReportContext(spark, root).tables.positions
+    return pos.class_allocation_drift(positions, prior_snapshot_date(positions, lag_days))
