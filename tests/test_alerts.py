@@ -1,4 +1,7 @@
-"""Alert thresholds, both presets, ROA arithmetic and the scored alert list."""
+"""Alert thresholds, both presets, ROA arithmetic and the scored alert list.
+
+Accounts and amounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

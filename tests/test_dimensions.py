@@ -1,4 +1,7 @@
-"""Advisor attribution, client names, profiles and enrichment, on hand-built rows."""
+"""Advisor attribution, client names, profiles and enrichment, on hand-built rows.
+
+Names, accounts and dates below are made up for the tests.
+"""
 
 from __future__ import annotations
 

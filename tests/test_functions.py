@@ -1,4 +1,7 @@
-"""Column helpers: account keys, money rounding, labels, periods, masking hashes."""
+"""Column helpers: account keys, money rounding, labels, periods, masking hashes.
+
+Names and amounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

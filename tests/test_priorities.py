@@ -1,4 +1,7 @@
-"""Advisor priority rules at every threshold, ranking and documents."""
+"""Advisor priority rules at every threshold, ranking and documents.
+
+Advisors, accounts and amounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
