@@ -20,9 +20,10 @@ def money(col: Column | str, places: int = 2) -> Column:
 def ratio(num: Column, den: Column, scale: float = 1.0, places: int = 1) -> Column:
     """``num * scale / den`` rounded half-up to ``places`` as a double; null unless ``den > 0``.
 
-    The arithmetic runs in decimal (scaling before dividing) so the rounding sees the exact quotient,
-    not a binary approximation.
+    The arithmetic runs in decimal, scaling before dividing, with operand sizes chosen so the quotient
+    keeps 12 decimal places: the final rounding sees the exact value, not a binary approximation or an
+    already rounded quotient.
     """
-    scaled = num.cast("decimal(30,6)") * F.lit(scale).cast("decimal(10,2)")
-    q = scaled / den.cast("decimal(30,6)")
+    factor = F.lit(int(scale)).cast("decimal(5,0)") if float(scale).is_integer() else F.lit(scale).cast("decimal(10,2)")
+    q = num.cast("decimal(20,6)") * factor / den.cast("decimal(20,6)")
     return F.when(den > 0, F.round(q, places).cast("double"))

@@ -276,7 +276,7 @@ def flatten_positions(accepted: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(money)
     return rows.select(
         "account_raw", "snapshot_date", "asset_class", "subclass", "name", "ticker", "isin", "issuer",
-        "rate_index", "side", lenient_date(F.col("maturity")).alias("maturity_date"),
+        "rate_index", lenient_date(F.col("maturity")).alias("maturity_date"), "side",
         F.col("quantity").try_cast("double").alias("quantity"), F.col("price").try_cast("double").alias("price"),
         F.coalesce(F.col("gross").try_cast(money), zero).alias("gross_value"),
         F.coalesce(F.col("tax").try_cast(money), zero).alias("income_tax"),

@@ -53,17 +53,19 @@ def mask_name(col: Column, label: str, salt: str) -> Column:
 
 
 def amount_factor(account: Column, salt: str) -> Column:
-    """Per-account scale ``0.6 + (h(account) mod 1000) × 0.0008`` as an exact decimal."""
-    bucket = F.pmod(h(normalised_account(account), salt), F.lit(SCALE_BUCKETS)).cast("decimal(10,0)")
-    return F.lit(SCALE_BASE).cast("decimal(10,4)") + bucket * F.lit(SCALE_STEP).cast("decimal(10,4)")
+    """Per-account scale ``0.6 + (h(account) mod 1000) × 0.0008`` as an exact ``decimal(6,4)``."""
+    bucket = F.pmod(h(normalised_account(account), salt), F.lit(SCALE_BUCKETS)).cast("decimal(4,0)")
+    factor = F.lit(SCALE_BASE).cast("decimal(5,4)") + bucket * F.lit(SCALE_STEP).cast("decimal(5,4)")
+    return factor.cast("decimal(6,4)")
 
 
 def mask_amount(col: Column, account: Column, salt: str, data_type: T.DataType) -> Column:
-    """Scale an amount by the real account's factor and round half-up to cents; null stays null."""
-    if isinstance(data_type, T.DecimalType):
-        return F.round(col * amount_factor(account, salt), 2).cast(data_type)
-    scaled = col.cast("decimal(38,10)") * amount_factor(account, salt)
-    return F.round(scaled, 2).cast(data_type)
+    """Scale an amount by the real account's factor and round half-up to cents; null stays null.
+
+    Operands are sized so the product stays within 38 digits: it is exact before the one rounding.
+    """
+    value = col.cast("decimal(20,6)") if isinstance(data_type, T.DecimalType) else col.cast("decimal(26,12)")
+    return F.round(value * amount_factor(account, salt), 2).cast(data_type)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ MONEY = "decimal(20,6)"
 
 POSITIONS = (
     "account_raw string, snapshot_date date, asset_class string, subclass string, name string, "
-    "ticker string, isin string, issuer string, rate_index string, side string, maturity_date date, "
+    "ticker string, isin string, issuer string, rate_index string, maturity_date date, side string, "
     f"quantity double, price double, gross_value {MONEY}, income_tax {MONEY}, iof_tax {MONEY}, "
     f"net_value {MONEY}, extra_info string"
 )
