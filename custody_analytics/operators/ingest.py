@@ -289,6 +289,14 @@ def flatten_positions(accepted: DataFrame) -> DataFrame:
 # ── Account gaps ────────────────────────────────────────────────────────────
 
 
+def listed_accounts(account_lists: DataFrame) -> DataFrame:
+    """``account_raw``: distinct trimmed entries of the ``accounts`` arrays of landed account-list bodies."""
+    accounts = F.from_json(F.col("body"), "accounts array<string>")["accounts"]
+    rows = account_lists.select(F.explode(accounts).alias("account_raw"))
+    return rows.select(strip_ws(F.col("account_raw")).alias("account_raw")).where(
+        F.col("account_raw").isNotNull() & (F.col("account_raw") != "")).distinct()
+
+
 def missing_snapshots(accounts: DataFrame, stored_days: DataFrame, start, as_of) -> DataFrame:
     """``account_raw, request_date``: weekdays in ``[start, as_of]`` without any stored snapshot, per account.
 

@@ -17,7 +17,7 @@ from custody_analytics.operators import ingest, masking
 from custody_analytics.operators.periods import latest_date, latest_snapshot
 from custody_analytics.sinks.writers import append_new, write_snapshots
 from custody_analytics.sources.landing import landing_manifest as _manifest
-from custody_analytics.sources.tables import Tables, table_path
+from custody_analytics.sources.tables import Tables, scan_table, table_path
 
 # First day of the stored position history; gap listings start here.
 HISTORY_START = "2025-05-01"
@@ -111,9 +111,13 @@ def current_fixed_income(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshot(offers, "extracted_on").orderBy("product_name", "risk_level", F.col("tax_value").desc())
 
 
-def lead_sheet_import(spark: SparkSession, root: str) -> DataFrame:
-    """Validated prospect-sheet lines with outcome, first error and parsed amounts."""
-    out = ingest.import_leads(Tables(spark, root).lead_sheet)
+def lead_sheet_import(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Validated prospect-sheet lines with outcome, first error and parsed amounts.
+
+    ``fmt='csv'`` reads uploaded sheets saved as ``lead_sheet.csv`` (with a header row) under ``root``.
+    """
+    sheet = Tables(spark, root).lead_sheet if fmt == "parquet" else scan_table(spark, root, "lead_sheet", fmt)
+    out = ingest.import_leads(sheet)
     return out.select("upload_id", "line_no", "outcome", "error", "owner_uid", "name", "ranking", "temperature",
                       "total_auc", "custody_auc", "potential_auc")
 

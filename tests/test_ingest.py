@@ -178,3 +178,17 @@ def test_split_responses_generic(spark):
     assert [r["response_id"] for r in accepted.collect()] == [1]
     assert sorted((r["response_id"], r["reason"]) for r in rejected.collect()) == [(2, "missing_AccountNumber"),
                                                                                    (3, "status")]
+
+
+def test_listed_accounts_and_csv_sheets(spark, scratch):
+    from custody_analytics.plans import loads
+
+    lists = responses(spark, [{"endpoint": "accounts", "request_date": D(2025, 12, 1),
+                               "body": {"accounts": [" 001 ", "2", "", None, "2"]}}])
+    assert sorted(r[0] for r in ingest.listed_accounts(lists).collect()) == ["001", "2"]
+    # Made-up sheet saved as CSV.
+    (scratch / "lead_sheet.csv").write_text(
+        "upload_id,line_no,owner_uid,name,phone,email,old_account,source,total_auc,custody_auc,ranking,temperature,status,notes\n"
+        "7,1,u9,Ana,,,,,\"12,5\",,Desafio,LEAD,,\n")
+    rows = loads.lead_sheet_import(spark, str(scratch), fmt="csv").collect()
+    assert [(r["line_no"], r["outcome"], r["total_auc"]) for r in rows] == [(1, "accepted", 12.5)]
