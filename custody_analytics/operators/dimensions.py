@@ -145,12 +145,6 @@ def restrict(df: DataFrame, allowed: DataFrame | None) -> DataFrame:
     return df if allowed is None else df.join(allowed, "account", "left_semi")
 
 
-def scope_positions_by(df: DataFrame, advisors: DataFrame, advisor: Column) -> DataFrame:
-    """As ``scope_positions`` with the advisor given as a column (for example a scalar subquery)."""
-    allowed = advisors.where(F.upper(strip_ws(F.col("advisor"))) == F.upper(strip_ws(advisor))).select("account")
-    return df.join(allowed, "account", "left_semi")
-
-
 def scope_revenue(df: DataFrame, scope: Scope | None) -> DataFrame:
     """Keep revenue lines whose own advisor column, trimmed, equals the scoped advisor ignoring case."""
     name = scope.advisor_filter() if scope else None

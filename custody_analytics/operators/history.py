@@ -133,9 +133,3 @@ def history_kpis(daily: DataFrame, flows: DataFrame, roa: DataFrame) -> DataFram
     last_roa = roa.agg(F.max_by("roa_pct", "month")).scalar()
     net = roa.agg(F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(38,2)")).scalar()
     return d.select("auc", "auc_delta", opened.alias("opened"), last_roa.alias("roa_pct"), net.alias("net_revenue"))
-
-
-def history_bounds(as_of) -> tuple[Column, Column]:
-    """The twelve-month history period ``[as_of − 12 months, as_of]``."""
-    a = as_date(as_of)
-    return F.add_months(a, -12), a

@@ -113,3 +113,38 @@ def test_daily_priority_documents_upsert_by_day(spark, data_dir, scratch):
     refreshed = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-28 08:00:00",
                                                         full_refresh=True)
     assert {r["doc_id"] for r in spark.read.parquet(refreshed).collect()} == day1
+
+
+def test_write_jobs_rerun_to_the_same_tables(spark, data_dir, scratch):
+    from custody_analytics.operators.periods import snapshot_as_of
+
+    landing = str(data_dir / "sf0.01")
+    wh = str(scratch / "wh")
+    for _ in range(2):
+        rejected = loads.run_weekly_suitability_load(spark, landing, wh)
+        loads.run_model_portfolio_load(spark, landing, wh)
+    suit = scan_table(spark, wh, "suitability")
+    assert rows_of(suit) == rows_of(loads.weekly_suitability_load(spark, landing))
+    assert rejected.count() == 1
+    assert scan_table(spark, wh, "model_allocations").count() == loads.model_allocations_load(spark, landing).count()
+    assert scan_table(spark, wh, "model_fundamentals").count() == loads.model_fundamentals_load(spark, landing).count()
+
+    folded = str(scratch / "overrides-v2")
+    refused = records.run_override_changes(spark, landing, folded)
+    assert rows_of(spark.read.parquet(folded)) == rows_of(records.apply_override_changes(spark, landing))
+    assert refused.where("reason = 'not_privileged'").count() == refused.count()
+
+    write_snapshots(scan_table(spark, landing, "positions"), table_path(wh, "positions"), "snapshot_date")
+    scan_table(spark, landing, "first_seen").write.parquet(table_path(wh, "first_seen"))
+    added = loads.run_first_seen_refresh(spark, wh)
+    assert rows_of(added) == rows_of(loads.first_seen_refresh(spark, landing))
+    assert loads.run_first_seen_refresh(spark, wh).count() == 0
+
+    bad = loads.run_lead_sheet_import(spark, landing, wh, "2025-12-01 09:00:00")
+    leads = spark.read.parquet(table_path(wh, "sheet_leads"))
+    imported = loads.lead_sheet_import(spark, landing)
+    assert leads.count() == imported.where("outcome = 'accepted'").count()
+    assert bad.count() == imported.where("outcome = 'rejected'").count()
+
+    prior = snapshot_as_of(scan_table(spark, landing, "positions"), 30).select("snapshot_date").distinct().collect()
+    assert [r[0] for r in prior] == [D(2025, 10, 29)]
