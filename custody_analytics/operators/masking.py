@@ -40,9 +40,15 @@ def _blank(col: Column) -> Column:
     return col.isNull() | (strip_ws(col.cast("string")) == "")
 
 
-def mask_account(col: Column, salt: str, data_type: T.DataType) -> Column:
+def account_hash(col: Column, salt: str) -> Column:
+    """``h`` of the normalised account: the one hash every account-based mask derives from."""
+    return h(normalised_account(col), salt)
+
+
+def mask_account(col: Column, salt: str, data_type: T.DataType, hashed: Column | None = None) -> Column:
     """Pseudonymous account in ``[1,000,000, 10,000,000)``; keeps the column type; null and blank pass."""
-    masked = F.pmod(h(normalised_account(col), salt), F.lit(ACCOUNT_RANGE)) + F.lit(ACCOUNT_OFFSET)
+    hv = account_hash(col, salt) if hashed is None else hashed
+    masked = F.pmod(hv, F.lit(ACCOUNT_RANGE)) + F.lit(ACCOUNT_OFFSET)
     return F.when(_blank(col), col).otherwise(masked.cast(data_type))
 
 
@@ -52,20 +58,21 @@ def mask_name(col: Column, label: str, salt: str) -> Column:
     return F.when(_blank(col), col).otherwise(F.concat(F.lit(f"{label} "), F.lpad(num, 4, "0")))
 
 
-def amount_factor(account: Column, salt: str) -> Column:
+def amount_factor(account: Column, salt: str, hashed: Column | None = None) -> Column:
     """Per-account scale ``0.6 + (h(account) mod 1000) × 0.0008`` as an exact ``decimal(6,4)``."""
-    bucket = F.pmod(h(normalised_account(account), salt), F.lit(SCALE_BUCKETS)).cast("decimal(4,0)")
+    hv = account_hash(account, salt) if hashed is None else hashed
+    bucket = F.pmod(hv, F.lit(SCALE_BUCKETS)).cast("decimal(4,0)")
     factor = F.lit(SCALE_BASE).cast("decimal(5,4)") + bucket * F.lit(SCALE_STEP).cast("decimal(5,4)")
     return factor.cast("decimal(6,4)")
 
 
-def mask_amount(col: Column, account: Column, salt: str, data_type: T.DataType) -> Column:
+def mask_amount(col: Column, account: Column, salt: str, data_type: T.DataType, hashed: Column | None = None) -> Column:
     """Scale an amount by the real account's factor and round half-up to cents; null stays null.
 
     Operands are sized so the product stays within 38 digits: it is exact before the one rounding.
     """
     value = col.cast("decimal(20,6)") if isinstance(data_type, T.DecimalType) else col.cast("decimal(26,12)")
-    return F.round(value * amount_factor(account, salt), 2).cast(data_type)
+    return F.round(value * amount_factor(account, salt, hashed), 2).cast(data_type)
 
 
 @dataclass(frozen=True)
@@ -94,17 +101,21 @@ DEFAULT_POLICIES = {
 
 
 def apply_policy(df: DataFrame, policy: MaskPolicy, salt: str) -> DataFrame:
-    """One projection: amounts (scaled by the real account), then names, then accounts.
+    """Amounts (scaled by the real account), then names, then accounts, in one pass over the rows.
 
-    Every expression reads the original columns, so amounts see the real account even though the
-    account column is replaced in the same projection. Column order and types are unchanged.
+    Each account column is hashed once per row in a first projection; every mask then reads the original
+    columns and those hashes, so amounts see the real account even though the account column is replaced
+    in the same projection. Column order and types are unchanged.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
+    hashed_cols = list(dict.fromkeys([*policy.accounts, *([policy.amount_account] if policy.amounts else [])]))
+    keys = {c: f"_hash_{i}" for i, c in enumerate(hashed_cols)}
+    staged = df.select("*", *[account_hash(F.col(c), salt).alias(k) for c, k in keys.items()])
     new: dict[str, Column] = {}
     for c in policy.amounts:
-        new[c] = mask_amount(F.col(c), F.col(policy.amount_account), salt, types[c])
+        new[c] = mask_amount(F.col(c), F.col(policy.amount_account), salt, types[c], F.col(keys[policy.amount_account]))
     for c, label in policy.names.items():
         new[c] = mask_name(F.col(c), label, salt)
     for c in policy.accounts:
-        new[c] = mask_account(F.col(c), salt, types[c])
-    return df.select(*[new.get(c, F.col(c)).alias(c) for c in df.columns])
+        new[c] = mask_account(F.col(c), salt, types[c], F.col(keys[c]))
+    return staged.select(*[new.get(c, F.col(c)).alias(c) for c in df.columns])
