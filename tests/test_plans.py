@@ -93,3 +93,20 @@ def test_class_totals_reconcile_with_headline(spark, data_dir):
     rows = book.auc_by_account_class(spark, root).count()
     assert abs(by_class - headline) <= Decimal("0.005") * rows
     assert book.auc_summary(spark, root).first()["active_accounts"] == accounts
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_approximate_daily_accounts_within_five_percent(spark, data_dir, sample):
+    from custody_analytics.plans import book
+
+    root = str(data_dir / sample)
+    approx = {r["snapshot_date"]: r["accounts"] for r in book.approx_daily_accounts(spark, root).collect()}
+    from pyspark.sql import functions as F
+
+    from custody_analytics.functions import canonical_account
+
+    p = scan_table(spark, root, "positions")
+    exact = {r[0]: r[1] for r in p.groupBy("snapshot_date").agg(
+        F.count_distinct(canonical_account(F.col("account_raw")))).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
