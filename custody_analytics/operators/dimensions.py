@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import as_date
@@ -37,14 +37,18 @@ def advisor_map(base: DataFrame, overrides: DataFrame, as_of) -> DataFrame:
     smallest advisor text; among base rows the smallest advisor text. The advisor is trimmed and
     upper-cased.
     """
-    ranked = Window.partitionBy("account_id").orderBy(
-        F.col("valid_from").desc(), F.col("created_at").desc_nulls_last(), F.col("advisor").asc_nulls_last()
+    # One aggregate picks the winning override: the smallest key (-start, -creation, advisor). Partial
+    # aggregation keeps an account with very many overrides from landing whole in one task.
+    key = F.struct(
+        (-F.datediff(F.col("valid_from"), F.lit("1970-01-01").cast("date"))).alias("start"),
+        (-F.coalesce(F.unix_micros(F.col("created_at")), F.lit(0))).alias("created"),
+        F.col("advisor").alias("advisor"),
     )
     ov = (
         active_overrides(overrides, as_of)
-        .withColumn("_r", F.row_number().over(ranked))
-        .where("_r = 1")
-        .select("account_id", F.col("advisor").alias("_ov"), F.lit(True).alias("_has_ov"))
+        .groupBy("account_id")
+        .agg(F.min_by("advisor", key).alias("_ov"))
+        .withColumn("_has_ov", F.lit(True))
     )
     bs = latest_base(base).groupBy("account_id").agg(F.min("advisor").alias("_base"))
     return ov.join(bs, "account_id", "full_outer").select(

@@ -8,7 +8,7 @@ flattened with higher-order functions inside the JVM and exploded once with ``in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import as_date, lenient_date
@@ -28,10 +28,16 @@ def is_json_array(body: Column) -> Column:
     return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
 
 
-def latest_response(responses: DataFrame, keys: list[Column | str]) -> DataFrame:
-    """Flag ``is_latest``: the greatest ``response_id`` per key (a retry supersedes earlier attempts)."""
-    w = Window.partitionBy(*keys)
-    return responses.withColumn("is_latest", F.col("response_id") == F.max("response_id").over(w))
+def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
+    """Flag ``is_latest``: the greatest ``response_id`` per key (a retry supersedes earlier attempts).
+
+    The maximum is an aggregate joined back on the key (null keys included), so a key with very many
+    retries is pre-aggregated rather than gathered in one task.
+    """
+    top = responses.groupBy(*keys).agg(F.max("response_id").alias("_top"))
+    cond = [responses[k].eqNullSafe(top[k]) for k in keys]
+    joined = responses.join(top, cond, "left").select(responses["*"], top["_top"])
+    return joined.withColumn("is_latest", F.col("response_id") == F.col("_top")).drop("_top")
 
 
 def position_outcomes(responses: DataFrame, stored_days: DataFrame, as_of) -> DataFrame:
@@ -47,9 +53,11 @@ def position_outcomes(responses: DataFrame, stored_days: DataFrame, as_of) -> Da
     stored = stored_days.select(F.col("snapshot_date").alias("request_date"), F.lit(True).alias("_stored"))
     r = r.join(stored, "request_date", "left")
     skipped = F.coalesce(F.col("_stored"), F.lit(False)) | (F.weekday("request_date") >= 5) | (F.col("request_date") > a)
-    live = F.when(~skipped, F.col("response_id"))
-    w = Window.partitionBy("account", "request_date")
-    r = r.withColumn("_skip", skipped).withColumn("_top", F.max(live).over(w))
+    r = r.withColumn("_skip", skipped)
+    top = r.groupBy("account", "request_date").agg(
+        F.max(F.when(~F.col("_skip"), F.col("response_id"))).alias("_top"))
+    r = r.join(top, [r["account"].eqNullSafe(top["account"]), r["request_date"].eqNullSafe(top["request_date"])],
+               "left").select(r["*"], top["_top"])
     acct = F.get_json_object(F.col("body"), "$.AccountNumber")
     reason = (
         F.when(F.col("status") != 200, "status")

@@ -178,9 +178,10 @@ def underlying_prices(options: DataFrame, quotes: DataFrame, as_of, history_days
     else:
         under = under.join(aliases.select("underlying", F.col("symbol").alias("_alias")), "underlying", "left").select(
             "underlying", F.coalesce(F.col("_alias"), F.concat(F.col("underlying"), F.lit(".SA"))).alias("symbol"))
-    recent = quotes.where(F.col("quote_date") <= as_date(as_of)).withColumn(
-        "_d", F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.col("quote_date").desc()))
-    )
+    # Repeated quote rows collapse map-side first; the ranking then sees one row per symbol and day.
+    days = quotes.where(F.col("quote_date") <= as_date(as_of)).groupBy("symbol", "quote_date").agg(
+        F.max("close").alias("close"))
+    recent = days.withColumn("_d", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("quote_date").desc())))
     last_close = (
         recent.where((F.col("_d") <= history_days) & F.col("close").isNotNull())
         .groupBy("symbol")
