@@ -31,3 +31,15 @@ def accent_free_key(col: Column) -> Column:
     """
     base = F.regexp_replace(F.translate(col, ACCENTED, UNACCENTED), r"[\u0300-\u036f]", "")
     return F.regexp_replace(F.lower(strip_ws(base)), " ", "_")
+
+
+def brl_number(col: Column, places: int = 2) -> Column:
+    """Unsigned amount in Brazilian notation: thousands with ``.``, decimals with ``,`` (``1.234,56``)."""
+    return F.translate(F.format_number(F.abs(col), places), ",.", ".,")
+
+
+def compact_money(col: Column) -> Column:
+    """``R$ 1,2M`` from a million up, whole reais with thousands separators below, ``—`` for null."""
+    millions = F.concat(F.lit("R$ "), F.translate(F.format_number(col / F.lit(1_000_000), 1), ",.", ".,"), F.lit("M"))
+    units = F.concat(F.lit("R$ "), F.translate(F.format_number(col, 0), ",.", ".,"))
+    return F.when(col.isNull(), F.lit("—")).when(col >= 1_000_000, millions).otherwise(units)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import strip_ws
-from custody_analytics.functions.text import accent_free_key
+from custody_analytics.functions.text import accent_free_key, compact_money
 
 LEVELS = ["high", "medium", "low"]
 RULES = ["cash", "maturity", "dormancy", "drop"]
@@ -152,17 +152,26 @@ def office_priorities(items: DataFrame, n: int = 15) -> DataFrame:
 ITEM_FIELDS = ["kind", "level", "featured_account", "advisor"]
 
 
-def priority_documents(items: DataFrame, office: DataFrame, generated_at) -> DataFrame:
+def priority_documents(items: DataFrame, office: DataFrame, generated_at, texts: DataFrame | None = None) -> DataFrame:
     """One document per advisor with items in rank order, plus the ``admin`` document of the office list.
 
-    ``doc_id`` is the advisor name without accents, lower-cased, trimmed, with spaces as ``_``.
+    ``doc_id`` is the advisor name without accents, lower-cased, trimmed, with spaces as ``_``. With
+    ``texts`` (from ``item_texts``) every item also carries its title and description.
     """
     ts = generated_at if isinstance(generated_at, Column) else F.lit(str(generated_at)).cast("timestamp")
+    fields = list(ITEM_FIELDS)
+    if texts is not None:
+        keys = ["advisor", "kind", "level", "bucket"]
+        t = texts.select(*keys, "title", "description")
+        cond = [items[k].eqNullSafe(t[k]) for k in keys]
+        items = items.join(t, cond, "left").select(items["*"], t["title"], t["description"])
+        office = office.join(items.select("advisor", "rank", "title", "description"), ["advisor", "rank"], "left")
+        fields += ["title", "description"]
 
     def doc(df: DataFrame, key: str) -> Column:
         return F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), *[F.col(c) for c in ITEM_FIELDS]))),
-            lambda x: F.struct(*[x[c].alias(c) for c in ITEM_FIELDS]),
+            F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), *[F.col(c) for c in fields]))),
+            lambda x: F.struct(*[x[c].alias(c) for c in fields]),
         )
 
     per_advisor = items.groupBy("advisor").agg(doc(items, "rank").alias("items")).select(
@@ -172,3 +181,53 @@ def priority_documents(items: DataFrame, office: DataFrame, generated_at) -> Dat
         F.lit("admin").alias("doc_id"), F.lit("admin").alias("advisor"), ts.alias("generated_at"), "items"
     )
     return per_advisor.unionByName(admin)
+
+
+def item_texts(cash: DataFrame, maturity: DataFrame, dormancy: DataFrame, drop: DataFrame,
+               names: DataFrame) -> DataFrame:
+    """``advisor, kind, level, bucket, title, description`` for every rule item, in the office's language.
+
+    The description features the client's name, or the account when the name is empty; ``names`` is
+    keyed by ``account``.
+    """
+    def who(df: DataFrame) -> DataFrame:
+        n = names.select(F.col("account").alias("featured_account"), F.col("client").alias("_client"))
+        out = df.join(n, "featured_account", "left")
+        client = F.when(F.coalesce(strip_ws(F.col("_client")), F.lit("")) != "", strip_ws(F.col("_client")))
+        return out.withColumn("_who", F.coalesce(client, F.concat(F.lit("conta "), F.col("featured_account"))))
+
+    def n(c: str, one: str, many: str) -> Column:
+        return F.concat(F.col(c).cast("string"), F.lit(" "), F.when(F.col(c) == 1, F.lit(one)).otherwise(F.lit(many)))
+
+    c = who(cash).select(
+        "advisor", "kind", "level", F.lit(None).cast("string").alias("bucket"),
+        F.concat(F.lit("Caixa disponível: "), compact_money(F.col("total")), F.lit(" em "),
+                 n("n_accounts", "conta", "contas")).alias("title"),
+        F.concat(F.lit("Maior saldo: "), F.col("_who"), F.lit(", "), compact_money(F.col("featured_value")),
+                 F.lit(".")).alias("description"))
+    m = who(maturity).select(
+        "advisor", "kind", "level", F.col("level").alias("bucket"),
+        F.concat(F.when(F.col("level") == "high", F.lit("Vencimentos até domingo: "))
+                 .otherwise(F.lit("Vencimentos em até 30 dias: ")), n("n_rows", "ativo", "ativos"), F.lit(", "),
+                 compact_money(F.col("total"))).alias("title"),
+        F.concat(F.lit("Mais próximo: "), F.col("_who"),
+                 F.when(F.col("featured_days") == 0, F.lit(", vence hoje."))
+                 .otherwise(F.concat(F.lit(", em "), F.col("featured_days").cast("string"),
+                                     F.when(F.col("featured_days") == 1, F.lit(" dia.")).otherwise(F.lit(" dias.")))))
+        .alias("description"))
+    d = who(dormancy).select(
+        "advisor", "kind", "level", "bucket",
+        F.concat(n("n_accounts", "conta", "contas"),
+                 F.when(F.col("bucket") == "long", F.lit(" sem receita há 60 dias ou mais"))
+                 .otherwise(F.lit(" sem receita entre 30 e 59 dias"))).alias("title"),
+        F.concat(F.lit("Há mais tempo: "), F.col("_who"), F.lit(", "), F.col("featured_days").cast("string"),
+                 F.lit(" dias.")).alias("description"))
+    q = who(drop).select(
+        "advisor", "kind", "level", "bucket",
+        F.concat(n("n_accounts", "queda", "quedas"),
+                 F.when(F.col("bucket") == "big", F.lit(" acima de R$ 100 mil"))
+                 .otherwise(F.lit(" entre R$ 30 mil e R$ 100 mil")), F.lit(": "), compact_money(F.col("total")))
+        .alias("title"),
+        F.concat(F.lit("Maior queda: "), F.col("_who"), F.lit(", "), compact_money(F.col("featured_value")),
+                 F.lit(".")).alias("description"))
+    return c.unionByName(m).unionByName(d).unionByName(q)

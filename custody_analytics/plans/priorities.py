@@ -50,24 +50,29 @@ def office_priorities(spark: SparkSession, root: str, as_of=None, n: int = 15) -
     return pr.office_priorities(advisor_priorities(spark, root, as_of), n)
 
 
-def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generated_at=None) -> DataFrame:
+def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generated_at=None,
+                             with_texts: bool = False) -> DataFrame:
     """The documents of one daily run: one per advisor with items, plus the office document.
 
-    ``generated_at`` defaults to 08:00 UTC of the report date, the scheduled run time.
+    ``generated_at`` defaults to 08:00 UTC of the report date, the scheduled run time. ``with_texts``
+    adds each item's title and description.
     """
-    # The ranked items feed both the advisor documents and the office list: materialise them once in the
-    # shared checkpoint folder so the four alert detectors run once and survive executor loss.
+    # The rule items feed the ranking, the office list and the texts: materialise them once in the shared
+    # checkpoint folder so the four alert detectors run once and survive executor loss.
     shared_root(spark)
-    items = advisor_priorities(spark, root, as_of).checkpoint(eager=True)
+    rules = [f(spark, root, as_of).checkpoint(eager=True)
+             for f in (cash_priorities, maturity_priorities, dormancy_priorities, drop_priorities)]
+    items = pr.advisor_priorities(*rules)
     office = pr.office_priorities(items)
     ts = generated_at
     if ts is None:
         ts = F.to_timestamp(F.concat(_as_of(spark, root, as_of).cast("string"), F.lit(" 08:00:00")))
-    return pr.priority_documents(items, office, ts)
+    texts = pr.item_texts(*rules, ReportContext(spark, root, as_of).names) if with_texts else None
+    return pr.priority_documents(items, office, ts, texts)
 
 
 def run_daily_advisor_priorities(spark: SparkSession, root: str, documents: str, as_of=None, generated_at=None,
-                                 full_refresh: bool = False) -> str:
+                                 full_refresh: bool = False, with_texts: bool = True) -> str:
     """Publish the day's priority documents as a new version under ``documents``; returns its folder.
 
     Documents are upserted by ``doc_id`` over the newest earlier version: an advisor without items today
@@ -75,7 +80,7 @@ def run_daily_advisor_priorities(spark: SparkSession, root: str, documents: str,
     the run's report date, so one run per day is kept and a rerun of the same day rewrites the same
     version from the same previous one.
     """
-    today = daily_advisor_priorities(spark, root, as_of, generated_at)
+    today = daily_advisor_priorities(spark, root, as_of, generated_at, with_texts)
     day = today.select(F.date_format("generated_at", "yyyy-MM-dd")).first()[0]
     previous = None
     earlier = [v for v in _versions(spark, documents) if v < day]

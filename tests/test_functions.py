@@ -90,3 +90,15 @@ def test_masked_account_forms_agree(spark):
     df = spark.createDataFrame([(" 00123 ",), ("123",), ("123.0",), ("",), (None,)], "s string")
     got = [r[0] for r in df.select(masking.mask_account(F.col("s"), "demo", df.schema["s"].dataType)).collect()]
     assert got[:3] == ["7312216"] * 3 and got[3] == "" and got[4] is None
+
+
+def test_brazilian_money_formats(spark):
+    from decimal import Decimal
+
+    from custody_analytics.functions.text import brl_number, compact_money
+
+    df = spark.createDataFrame([(Decimal("1234.56"),), (Decimal("-1234567.891"),), (Decimal("5000"),),
+                                (Decimal("1234567"),), (Decimal("12345678.9"),), (None,)], "v decimal(20,6)")
+    rows = df.select(brl_number(F.col("v")).alias("b"), compact_money(F.col("v")).alias("c")).collect()
+    assert [r["b"] for r in rows] == ["1.234,56", "1.234.567,89", "5.000,00", "1.234.567,00", "12.345.678,90", None]
+    assert [r["c"] for r in rows] == ["R$ 1.235", "R$ -1.234.568", "R$ 5.000", "R$ 1,2M", "R$ 12,3M", "—"]

@@ -74,3 +74,14 @@ def test_ranking_office_list_and_documents(spark):
     assert [i["kind"] for i in docs["joao"]["items"]] == ["maturity", "maturity", "cash"]
     assert len(docs["admin"]["items"]) == 5
     assert docs["admin"]["generated_at"] == dt.datetime(2025, 11, 28, 8, 0)
+
+
+def test_documents_with_texts(spark, data_dir):
+    from custody_analytics.plans import priorities
+
+    docs = priorities.daily_advisor_priorities(spark, str(data_dir / "sf0.01"), with_texts=True).collect()
+    items = [i for d in docs for i in d["items"]]
+    assert items and all(i["title"] and i["description"] for i in items)
+    plain = priorities.daily_advisor_priorities(spark, str(data_dir / "sf0.01")).collect()
+    assert sorted((d["doc_id"], [(i["kind"], i["level"]) for i in d["items"]]) for d in docs) == sorted(
+        (d["doc_id"], [(i["kind"], i["level"]) for i in d["items"]]) for d in plain)
