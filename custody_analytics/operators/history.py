@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import strip_ws
 from custody_analytics.functions.money import money, ratio, round_money
 from custody_analytics.operators.dimensions import enrich_accounts

@@ -2,47 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custody_analytics.operators import priorities as pr
-from custody_analytics.plans import alerts
+from custody_analytics.operators import alerts as al
 from custody_analytics.plans.context import ReportContext
 from custody_analytics.session import shared_root
 from custody_analytics.sinks.writers import publish_documents
 
 
-def _as_of(spark: SparkSession, root: str, as_of) -> Column:
-    return ReportContext(spark, root, as_of).as_of
+def _batch_lists(spark: SparkSession, root: str, as_of) -> tuple[ReportContext, dict[str, DataFrame]]:
+    """The four batch alert lists from one shared context (dimensions built once per plan)."""
+    ctx = ReportContext(spark, root, as_of)
+    t = ctx.tables
+    positions = t.positions
+    return ctx, {
+        "cash": al.idle_cash(positions, ctx.names, ctx.advisors, n=None),
+        "maturity": al.upcoming_maturities(positions, ctx.names, ctx.advisors, ctx.as_of, 30, None, by_subclass=False),
+        "dormancy": al.dormant_accounts(t.revenue, positions, ctx.names, ctx.advisors, ctx.as_of, 30, None,
+                                        never_billed_from=al.BATCH_DORMANCY_ORIGIN),
+        "drop": al.auc_drops(positions, ctx.names, ctx.advisors, 60, None),
+    }
+
+
+def _rules(spark: SparkSession, root: str, as_of, include_today: bool = True) -> tuple[ReportContext, list[DataFrame]]:
+    ctx, lists = _batch_lists(spark, root, as_of)
+    return ctx, [
+        pr.cash_priorities(lists["cash"]),
+        pr.maturity_priorities(lists["maturity"], ctx.as_of, include_today),
+        pr.dormancy_priorities(lists["dormancy"]),
+        pr.drop_priorities(lists["drop"]),
+    ]
 
 
 def cash_priorities(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One idle-cash item per advisor."""
-    return pr.cash_priorities(alerts.idle_cash_all(spark, root, as_of))
+    return _rules(spark, root, as_of)[1][0]
 
 
 def maturity_priorities(spark: SparkSession, root: str, as_of=None, include_today: bool = True) -> DataFrame:
     """Maturity items per advisor: due by this Sunday is high, later within thirty days medium."""
-    return pr.maturity_priorities(alerts.upcoming_maturities_30d(spark, root, as_of), _as_of(spark, root, as_of),
-                                  include_today)
+    return _rules(spark, root, as_of, include_today)[1][1]
 
 
 def dormancy_priorities(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Dormancy items per advisor by length and number of accounts."""
-    return pr.dormancy_priorities(alerts.dormant_accounts_30d(spark, root, as_of))
+    return _rules(spark, root, as_of)[1][2]
 
 
 def drop_priorities(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Drop items per advisor; big drops take precedence over moderate ones."""
-    return pr.drop_priorities(alerts.auc_drops_all(spark, root, as_of))
+    return _rules(spark, root, as_of)[1][3]
 
 
 def advisor_priorities(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Every advisor's items ranked by level, then rule and bucket order."""
-    return pr.advisor_priorities(
-        cash_priorities(spark, root, as_of), maturity_priorities(spark, root, as_of),
-        dormancy_priorities(spark, root, as_of), drop_priorities(spark, root, as_of),
-    )
+    return pr.advisor_priorities(*_rules(spark, root, as_of)[1])
 
 
 def office_priorities(spark: SparkSession, root: str, as_of=None, n: int = 15) -> DataFrame:
@@ -60,14 +76,14 @@ def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generat
     # The rule items feed the ranking, the office list and the texts: materialise them once in the shared
     # checkpoint folder so the four alert detectors run once and survive executor loss.
     shared_root(spark)
-    rules = [f(spark, root, as_of).checkpoint(eager=True)
-             for f in (cash_priorities, maturity_priorities, dormancy_priorities, drop_priorities)]
+    ctx, rules = _rules(spark, root, as_of)
+    rules = [r.checkpoint(eager=True) for r in rules]
     items = pr.advisor_priorities(*rules)
     office = pr.office_priorities(items)
     ts = generated_at
     if ts is None:
-        ts = F.to_timestamp(F.concat(_as_of(spark, root, as_of).cast("string"), F.lit(" 08:00:00")))
-    texts = pr.item_texts(*rules, ReportContext(spark, root, as_of).names) if with_texts else None
+        ts = F.to_timestamp(F.concat(ctx.as_of.cast("string"), F.lit(" 08:00:00")))
+    texts = pr.item_texts(*rules, ctx.names) if with_texts else None
     return pr.priority_documents(items, office, ts, texts)
 
 
