@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custody_analytics.operators import dimensions as dim
 from custody_analytics.operators import revenue as rv
