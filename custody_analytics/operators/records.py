@@ -89,9 +89,19 @@ def owned_changes(changes: DataFrame, owner_field: str | None = "owner_uid", chu
     )
 
 
+def _with_fields(df: DataFrame) -> DataFrame:
+    """Parse ``fields`` once into a variant, so numbers keep their decimal text (no ``1.5E7`` rendering)."""
+    return df.withColumn("_fv", F.try_parse_json(F.col("fields")))
+
+
+def _field(field: str) -> Column:
+    """A changed field as text: strings as given, numbers in plain decimal notation, null when absent."""
+    return F.try_variant_get(F.col("_fv"), f"$.{field}", "string")
+
+
 def _last_set(field: str) -> Column:
     """The last non-null value a record's accepted creates and updates gave to ``field``."""
-    v = F.get_json_object(F.col("fields"), f"$.{field}")
+    v = _field(field)
     sets = F.col("op").isin("create", "update")
     return F.max_by(v, F.when(sets & v.isNotNull(), F.col("seq"))).alias(field)
 
@@ -102,7 +112,7 @@ LEAD_FIELDS = ["name", "status", "ranking", "temperature", "notes", "total_auc",
 def apply_lead_changes(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFrame, DataFrame]:
     """(leads, rejected): current leads after ownership checks, and the refused changes with a reason."""
     c = owned_changes(changes.where(F.col("entity") == "lead"), chunk=chunk)
-    acc = c.where("accepted")
+    acc = _with_fields(c.where("accepted"))
     leads = acc.groupBy("record_key").agg(
         F.max_by("_owner_change", F.when(F.col("_owner_change").isNotNull(), F.col("seq"))).alias("owner_uid"),
         *[_last_set(f) for f in LEAD_FIELDS],
@@ -199,12 +209,12 @@ APPROVAL_FIELDS = ["client", "client_email", "kind", "valid_from", "valid_to", "
 def approval_register(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(approvals, rejected): live client approvals after patches, reply changes and deletions."""
     c = owned_changes(changes.where(F.col("entity") == "approval"), owner_field=None)
-    acc = c.where("accepted")
+    acc = _with_fields(c.where("accepted"))
     reply_op = F.col("op").isin("attach_reply", "detach_reply")
     attached = F.col("op") == "attach_reply"
     reply = F.struct(
-        F.when(attached, F.get_json_object(F.col("fields"), "$.reply_name")).alias("name"),
-        F.when(attached, F.get_json_object(F.col("fields"), "$.reply_date")).alias("date"),
+        F.when(attached, _field("reply_name")).alias("name"),
+        F.when(attached, _field("reply_date")).alias("date"),
     )
     per = acc.groupBy("record_key").agg(
         F.min_by("actor_uid", F.when(F.col("op") == "create", F.col("seq"))).alias("owner_uid"),

@@ -192,3 +192,11 @@ def test_listed_accounts_and_csv_sheets(spark, scratch):
         "7,1,u9,Ana,,,,,\"12,5\",,Desafio,LEAD,,\n")
     rows = loads.lead_sheet_import(spark, str(scratch), fmt="csv").collect()
     assert [(r["line_no"], r["outcome"], r["total_auc"]) for r in rows] == [(1, "accepted", 12.5)]
+
+
+def test_large_and_small_numbers_keep_their_value(spark):
+    body = {"AccountNumber": "1", "FixedIncome": [{"GrossValue": 15707753.25, "NetValue": "15707753.25",
+                                                   "Quantity": 0.0001, "Price": 1e3}]}
+    r = flat(spark, body)[0]
+    assert (r["gross_value"], r["net_value"], r["quantity"], r["price"]) == (
+        Decimal("15707753.25"), Decimal("15707753.25"), 0.0001, 1000.0)
