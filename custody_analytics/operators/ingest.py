@@ -141,11 +141,17 @@ def _num(c: Column) -> Column:
     return F.coalesce(c, F.lit("0"))
 
 
+def plain_number(text: Column) -> Column:
+    """Numbers that JSON parsing rendered in exponent form (``1.5E7``) back in plain decimal notation."""
+    d = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
+    return F.when(text.rlike(r"^-?[0-9.]+[eE][-+]?[0-9]+$"), F.regexp_replace(d, r"\.$", "")).otherwise(text)
+
+
 def _label(*pairs: tuple[str, Column]) -> Column:
     """``label: value`` pairs joined by `` | ``; a missing value prints as empty."""
     parts = []
     for label, value in pairs:
-        parts.append(F.concat(F.lit(f"{label}: "), F.coalesce(value, F.lit(""))))
+        parts.append(F.concat(F.lit(f"{label}: "), F.coalesce(plain_number(value), F.lit(""))))
     return F.concat_ws(" | ", *parts)
 
 

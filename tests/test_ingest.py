@@ -200,3 +200,11 @@ def test_large_and_small_numbers_keep_their_value(spark):
     r = flat(spark, body)[0]
     assert (r["gross_value"], r["net_value"], r["quantity"], r["price"]) == (
         Decimal("15707753.25"), Decimal("15707753.25"), 0.0001, 1000.0)
+
+
+def test_labels_print_plain_numbers(spark):
+    body = {"AccountNumber": "1", "CryptoCoin": [{"Asset": {"Code": "C"}, "CostBasis": 15707753.25}],
+            "Equities": [{"OptionPositions": [{"StrikePrice": 0.0001, "ReferenceAsset": {"Ticker": "X"},
+                                               "AveragePrice": {"Price": 12}}]}]}
+    labels = sorted(r["extra_info"] for r in flat(spark, body))
+    assert labels == ["CostBasis: 15707753.25 | Código: ", "Strike: 0.0001 | Ref: X | PM: 12"]
