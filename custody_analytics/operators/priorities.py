@@ -104,13 +104,12 @@ def drop_priorities(drops: DataFrame) -> DataFrame:
         F.min_by("account", F.struct((-F.col("drop")).alias("d"), "account")).alias("featured_account"),
         _money(F.max("drop")).alias("featured_value"),
     )
-    top_bucket = agg.withColumn(
-        "_b", F.row_number().over(Window.partitionBy("advisor").orderBy(F.when(F.col("bucket") == "big", 0).otherwise(1)))
-    ).where("_b = 1")
+    big = agg.where(F.col("bucket") == "big")
+    top_bucket = big.unionByName(agg.where(F.col("bucket") == "moderate").join(big.select("advisor"), "advisor",
+                                                                               "left_anti"))
     many = F.col("n_accounts") >= DROP_MANY
-    level = F.when(F.col("bucket") == "big", F.when(many | (F.col("featured_value") > DROP_HUGE), "high").otherwise("medium")).otherwise(
-        F.when(many, "medium").otherwise("low")
-    )
+    big_level = F.when(many | (F.col("featured_value") > DROP_HUGE), "high").otherwise("medium")
+    level = F.when(F.col("bucket") == "big", big_level).otherwise(F.when(many, "medium").otherwise("low"))
     return top_bucket.select("advisor", "bucket", F.lit("drop").alias("kind"), level.alias("level"), "n_accounts",
                              "total", "featured_account", "featured_value")
 

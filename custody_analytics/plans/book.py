@@ -37,47 +37,51 @@ def account_auc_latest(spark: SparkSession, root: str) -> DataFrame:
     return pos.account_auc_latest(ReportContext(spark, root).tables.positions)
 
 
-def auc_by_account_class(spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None) -> DataFrame:
+def auc_by_account_class(spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None,
+                         dimensions: str | None = None) -> DataFrame:
     """Current book view: AuC per account and class with client, advisor and profile."""
-    ctx = ReportContext(spark, root, as_of, scope)
+    ctx = ReportContext(spark, root, as_of, scope, dimensions)
     return pos.auc_by_account_class(ctx.tables.positions, ctx.names, ctx.advisors, ctx.profiles, ctx.allowed)
 
 
-def auc_by_class(spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None) -> DataFrame:
+def auc_by_class(spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None,
+                 dimensions: str | None = None) -> DataFrame:
     """Office AuC per class on the latest snapshot, from the rounded per-account values."""
-    ctx = ReportContext(spark, root, as_of, scope)
+    ctx = ReportContext(spark, root, as_of, scope, dimensions)
     book = pos.auc_by_account_class(ctx.tables.positions, ctx.names, ctx.advisors, ctx.profiles, ctx.allowed)
     return pos.auc_by_class(book)
 
 
 def account_holdings(spark: SparkSession, root: str, account: str | None = None, scope: dim.Scope | None = None,
-                     as_of=None) -> DataFrame:
+                     as_of=None, dimensions: str | None = None) -> DataFrame:
     """Holdings of one account on the latest snapshot; by default the account with the largest AuC.
 
     An account outside the caller's scope yields no rows.
     """
-    ctx = ReportContext(spark, root, as_of, scope)
+    ctx = ReportContext(spark, root, as_of, scope, dimensions)
     positions = ctx.tables.positions
     who = account if account is not None else pos.largest_account(positions)
     return pos.account_holdings(positions, who, ctx.allowed)
 
 
 def class_holdings(spark: SparkSession, root: str, asset_class: str = "Renda Fixa", as_of=None,
-                   scope: dim.Scope | None = None) -> DataFrame:
+                   scope: dim.Scope | None = None, dimensions: str | None = None) -> DataFrame:
     """Every current holding of one class with client and advisor, largest first."""
-    ctx = ReportContext(spark, root, as_of, scope)
+    ctx = ReportContext(spark, root, as_of, scope, dimensions)
     return pos.class_holdings(ctx.tables.positions, asset_class, ctx.names, ctx.advisors, ctx.allowed)
 
 
-def auc_summary(spark: SparkSession, root: str, scope: dim.Scope | None = None, as_of=None) -> DataFrame:
+def auc_summary(spark: SparkSession, root: str, scope: dim.Scope | None = None, as_of=None,
+                dimensions: str | None = None) -> DataFrame:
     """Headline AuC and active accounts on the latest snapshot."""
-    ctx = ReportContext(spark, root, as_of, scope)
+    ctx = ReportContext(spark, root, as_of, scope, dimensions)
     return pos.auc_summary(ctx.tables.positions, ctx.allowed)
 
 
-def option_positions(spark: SparkSession, root: str, scope: dim.Scope | None = None, as_of=None) -> DataFrame:
+def option_positions(spark: SparkSession, root: str, scope: dim.Scope | None = None, as_of=None,
+                     dimensions: str | None = None) -> DataFrame:
     """Option positions on the latest day that has options, with client."""
-    ctx = ReportContext(spark, root, as_of, scope)
+    ctx = ReportContext(spark, root, as_of, scope, dimensions)
     return pos.option_positions(ctx.tables.positions, ctx.names, ctx.allowed)
 
 

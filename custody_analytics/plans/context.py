@@ -15,12 +15,16 @@ from custody_analytics.sources.tables import Tables
 class ReportContext:
     """Tables under ``root`` plus the report date; dimensions are built once per plan."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None,
+                 dimensions: str | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self._as_of = as_of
         self.scope = scope
+        # A folder written by ``materialise_dimensions``: read the account dimensions instead of deriving
+        # them from the full revenue history and the advisor tables in every report.
+        self.dimensions = dimensions
 
     @cached_property
     def as_of(self) -> Column:
@@ -29,12 +33,19 @@ class ReportContext:
             return as_date(self._as_of)
         return latest_date(self.tables.positions, "snapshot_date")
 
+    def _stored(self, name: str, ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(f"{self.dimensions.rstrip('/')}/{name}.parquet")
+
     @cached_property
     def names(self) -> DataFrame:
+        if self.dimensions:
+            return self._stored("account_clients", DIMENSION_SCHEMAS["account_clients"])
         return dim.client_by_account(self.tables.revenue)
 
     @cached_property
     def advisors(self) -> DataFrame:
+        if self.dimensions:
+            return self._stored("account_advisors", DIMENSION_SCHEMAS["account_advisors"])
         return dim.advisor_by_account(self.tables.advisor_base, self.tables.advisor_overrides, self.as_of)
 
     @cached_property
@@ -44,8 +55,35 @@ class ReportContext:
 
     @cached_property
     def profiles(self) -> DataFrame:
+        if self.dimensions:
+            return self._stored("account_profiles", DIMENSION_SCHEMAS["account_profiles"])
         return dim.latest_profile(self.tables.suitability)
 
+
+# Schemas of the materialised account dimensions, keyed by canonical account text.
+DIMENSION_SCHEMAS = {
+    "account_clients": "account string, client string",
+    "account_advisors": "account string, advisor string",
+    "account_profiles": "account string, profile string, extracted_on date",
+}
+
+
+def materialise_dimensions(spark: SparkSession, root: str, dest: str, as_of=None) -> dict[str, str]:
+    """Write the account dimensions for a report date under ``dest`` (each table replaced wholly).
+
+    Reports given ``dimensions=dest`` then join these small tables instead of scanning the whole revenue
+    history for client names and rebuilding the advisor map. Run it once per business day, after the
+    loads; returns the written paths.
+    """
+    ctx = ReportContext(spark, root, as_of)
+    frames = {"account_clients": ctx.names, "account_advisors": ctx.advisors, "account_profiles": ctx.profiles}
+    paths = {}
+    for name, df in frames.items():
+        path = f"{dest.rstrip('/')}/{name}.parquet"
+        df.write.mode("overwrite").parquet(path)
+        paths[name] = path
+    return paths
+
     def revenue_in(self, period: Period | str = "12m") -> DataFrame:
         """Revenue lines of a period on ``reference_date`` (open above for presets)."""
         return filter_period(self.tables.revenue, "reference_date", period, self.as_of, "revenue")

@@ -12,9 +12,10 @@ from custody_analytics.session import shared_root
 from custody_analytics.sinks.writers import publish_documents
 
 
-def _batch_lists(spark: SparkSession, root: str, as_of) -> tuple[ReportContext, dict[str, DataFrame]]:
+def _batch_lists(spark: SparkSession, root: str, as_of,
+                 dimensions: str | None = None) -> tuple[ReportContext, dict[str, DataFrame]]:
     """The four batch alert lists from one shared context (dimensions built once per plan)."""
-    ctx = ReportContext(spark, root, as_of)
+    ctx = ReportContext(spark, root, as_of, dimensions=dimensions)
     t = ctx.tables
     positions = t.positions
     return ctx, {
@@ -26,8 +27,9 @@ def _batch_lists(spark: SparkSession, root: str, as_of) -> tuple[ReportContext,
     }
 
 
-def _rules(spark: SparkSession, root: str, as_of, include_today: bool = True) -> tuple[ReportContext, list[DataFrame]]:
-    ctx, lists = _batch_lists(spark, root, as_of)
+def _rules(spark: SparkSession, root: str, as_of, include_today: bool = True,
+           dimensions: str | None = None) -> tuple[ReportContext, list[DataFrame]]:
+    ctx, lists = _batch_lists(spark, root, as_of, dimensions)
     return ctx, [
         pr.cash_priorities(lists["cash"]),
         pr.maturity_priorities(lists["maturity"], ctx.as_of, include_today),
@@ -67,7 +69,7 @@ def office_priorities(spark: SparkSession, root: str, as_of=None, n: int = 15) -
 
 
 def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generated_at=None,
-                             with_texts: bool = False) -> DataFrame:
+                             with_texts: bool = False, dimensions: str | None = None) -> DataFrame:
     """The documents of one daily run: one per advisor with items, plus the office document.
 
     ``generated_at`` defaults to 08:00 UTC of the report date, the scheduled run time. ``with_texts``
@@ -76,7 +78,7 @@ def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generat
     # The rule items feed the ranking, the office list and the texts: materialise them once in the shared
     # checkpoint folder so the four alert detectors run once and survive executor loss.
     shared_root(spark)
-    ctx, rules = _rules(spark, root, as_of)
+    ctx, rules = _rules(spark, root, as_of, dimensions=dimensions)
     rules = [r.checkpoint(eager=True) for r in rules]
     items = pr.advisor_priorities(*rules)
     office = pr.office_priorities(items)

@@ -14,9 +14,10 @@ def landing_manifest(spark: SparkSession, prefix: str) -> DataFrame:
     """
     base = prefix.rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    # Listed paths are URIs (``file:/…`` locally); the name is the part after the prefix.
     path = F.regexp_replace(F.col("path"), r"^file:", "")
-    local_base = base.replace("file:", "")
-    name = F.when(path.startswith(local_base), F.expr(f"substring(regexp_replace(path, '^file:', ''), {len(local_base) + 1})")).otherwise(path)
+    local_base = base.removeprefix("file:")
+    name = F.when(path.startswith(local_base), path.substr(len(local_base) + 1, 1 << 20)).otherwise(path)
     return files.select(
         name.alias("name"),
         F.round(F.col("length") / F.lit(1024.0), 1).alias("size_kb"),

@@ -148,3 +148,17 @@ def test_write_jobs_rerun_to_the_same_tables(spark, data_dir, scratch):
 
     prior = snapshot_as_of(scan_table(spark, landing, "positions"), 30).select("snapshot_date").distinct().collect()
     assert [r[0] for r in prior] == [D(2025, 10, 29)]
+
+
+def test_reports_read_materialised_dimensions(spark, data_dir, scratch):
+    from custody_analytics.plans import alerts, book, priorities
+    from custody_analytics.plans.context import materialise_dimensions
+
+    root = str(data_dir / "sf0.01")
+    dims = str(scratch / "dims")
+    written = materialise_dimensions(spark, root, dims)
+    assert sorted(written) == ["account_advisors", "account_clients", "account_profiles"]
+    assert rows_of(book.auc_by_account_class(spark, root, dimensions=dims)) == rows_of(book.auc_by_account_class(spark, root))
+    assert rows_of(alerts.priority_accounts(spark, root, dimensions=dims)) == rows_of(alerts.priority_accounts(spark, root))
+    assert rows_of(priorities.daily_advisor_priorities(spark, root, dimensions=dims)) == rows_of(
+        priorities.daily_advisor_priorities(spark, root))
