@@ -125,3 +125,19 @@ def test_underlying_prices_aliases_and_history_window(spark):
     custom = spark.createDataFrame([("ABCD3", "VALE3.SA")], "underlying string, symbol string")
     got = {r["underlying"]: r["price"] for r in underlying_prices(opts, q, AS_OF, aliases=custom).collect()}
     assert got == {"ABCD3": 61.23}
+
+
+def test_report_result_sets_agree(spark, data_dir):
+    from custody_analytics.plans import alerts, history
+
+    root = str(data_dir / "sf0.01")
+    page = history.history_report(spark, root)
+    assert set(page) == {"daily", "flows", "monthly", "kpis"}
+    daily = page["daily"].collect()
+    kpis = page["kpis"].first()
+    assert kpis["auc"] == daily[-1]["auc"] and kpis["auc_delta"] == daily[-1]["auc"] - daily[0]["auc"]
+    assert kpis["opened"] == sum(r["opened"] for r in page["flows"].collect())
+    alerts_page = alerts.alerts_report(spark, root)
+    assert set(alerts_page) == {"cash", "maturities", "low_roa", "dormant", "drops", "priority"}
+    listed = {r["account"] for k in ("cash", "maturities", "dormant", "drops") for r in alerts_page[k].collect()}
+    assert {r["account"] for r in alerts_page["priority"].collect()} <= listed
