@@ -120,6 +120,7 @@ class Scope:
     user_id: str | None = None
 
     def advisor_filter(self) -> str | None:
+        """The upper-cased advisor name rows must match, or None when the scope sees everything."""
         if self.role in ("admin", "backoffice"):
             return self.advisor.strip().upper() if self.advisor else None
         if not self.advisor or not self.advisor.strip():

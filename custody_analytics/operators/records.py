@@ -28,6 +28,7 @@ TICKET_INITIAL_STATUS = "Aberto"
 
 
 def is_privileged(role: Column | None = None) -> Column:
+    """True for the roles that may change any record (admin, back office)."""
     return (F.col("actor_role") if role is None else role).isin(*PRIVILEGED)
 
 

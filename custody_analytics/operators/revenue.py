@@ -18,18 +18,22 @@ OTHER_CATEGORY = "Outros"
 
 
 def three_sums() -> list[Column]:
+    """Gross commission, net commission and net payout, each summed and rounded to cents."""
     return [money(c).alias(c) for c in ("gross_commission", "net_commission", "net_payout")]
 
 
 def office_revenue() -> Column:
+    """Net commission minus net payout, subtracted before rounding."""
     return round_money(F.sum("net_commission") - F.sum("net_payout")).alias("office_revenue")
 
 
 def month_of(date_col: str = "reference_date") -> Column:
+    """First day of the billing month."""
     return F.trunc(F.col(date_col), "month").alias("month")
 
 
 def payout_category() -> Column:
+    """Payout category as stored, null as ``Outros``."""
     return F.coalesce(F.col("payout_category"), F.lit(OTHER_CATEGORY)).alias("payout_category")
 
 

@@ -38,12 +38,14 @@ class ReportContext:
 
     @cached_property
     def names(self) -> DataFrame:
+        """``account, client``: one client name per account."""
         if self.dimensions:
             return self._stored("account_clients", DIMENSION_SCHEMAS["account_clients"])
         return dim.client_by_account(self.tables.revenue)
 
     @cached_property
     def advisors(self) -> DataFrame:
+        """``account, advisor``: the advisor map on the report date."""
         if self.dimensions:
             return self._stored("account_advisors", DIMENSION_SCHEMAS["account_advisors"])
         return dim.advisor_by_account(self.tables.advisor_base, self.tables.advisor_overrides, self.as_of)
@@ -55,6 +57,7 @@ class ReportContext:
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """``account, profile, extracted_on``: the latest investor profile per account."""
         if self.dimensions:
             return self._stored("account_profiles", DIMENSION_SCHEMAS["account_profiles"])
         return dim.latest_profile(self.tables.suitability)

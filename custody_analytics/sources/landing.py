@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ def landing_manifest(spark: SparkSession, prefix: str) -> DataFrame:
     The ``binaryFile`` source lists files in parallel and never reads their content here, because only
     path, length and modification time are selected.
     """
+    if "://" not in prefix and not prefix.startswith(("file:", "/")):
+        prefix = os.path.abspath(prefix)
     base = prefix.rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
     # Listed paths are URIs (``file:/…`` locally); the name is the part after the prefix.
