@@ -45,17 +45,25 @@ def account_hash(col: Column, salt: str) -> Column:
     return h(normalised_account(col), salt)
 
 
-def mask_account(col: Column, salt: str, data_type: T.DataType, hashed: Column | None = None) -> Column:
-    """Pseudonymous account in ``[1,000,000, 10,000,000)``; keeps the column type; null and blank pass."""
+def mask_account(col: Column, salt: str, data_type: T.DataType, hashed: Column | None = None,
+                 account_range: int = ACCOUNT_RANGE, account_offset: int = ACCOUNT_OFFSET) -> Column:
+    """Pseudonymous account in ``[offset, offset + range)`` (default 1,000,000 to 9,999,999).
+
+    Keeps the column type; null and blank pass through.
+    """
     hv = account_hash(col, salt) if hashed is None else hashed
-    masked = F.pmod(hv, F.lit(ACCOUNT_RANGE)) + F.lit(ACCOUNT_OFFSET)
+    masked = F.pmod(hv, F.lit(account_range)) + F.lit(account_offset)
     return F.when(_blank(col), col).otherwise(masked.cast(data_type))
 
 
-def mask_name(col: Column, label: str, salt: str) -> Column:
-    """``label`` plus four digits of ``h(trimmed name) mod 10,000``; case-sensitive; null and blank pass."""
-    num = F.pmod(h(strip_ws(col), salt), F.lit(NAME_RANGE)).cast("string")
-    return F.when(_blank(col), col).otherwise(F.concat(F.lit(f"{label} "), F.lpad(num, 4, "0")))
+def mask_name(col: Column, label: str, salt: str, name_range: int = NAME_RANGE) -> Column:
+    """``label`` plus the zero-padded digits of ``h(trimmed name) mod name_range`` (four by default).
+
+    Case-sensitive; null and blank pass through.
+    """
+    width = len(str(name_range - 1))
+    num = F.pmod(h(strip_ws(col), salt), F.lit(name_range)).cast("string")
+    return F.when(_blank(col), col).otherwise(F.concat(F.lit(f"{label} "), F.lpad(num, width, "0")))
 
 
 def amount_factor(account: Column, salt: str, hashed: Column | None = None) -> Column:
@@ -83,6 +91,10 @@ class MaskPolicy:
     names: dict = field(default_factory=dict)
     amounts: tuple[str, ...] = ()
     amount_account: str | None = None
+    # Pseudonym ranges: wider ranges make collisions between distinct accounts or names rarer.
+    account_range: int = ACCOUNT_RANGE
+    account_offset: int = ACCOUNT_OFFSET
+    name_range: int = NAME_RANGE
 
 
 # Default policy of the masked demo copy: every table masks its account column.
@@ -115,7 +127,7 @@ def apply_policy(df: DataFrame, policy: MaskPolicy, salt: str) -> DataFrame:
     for c in policy.amounts:
         new[c] = mask_amount(F.col(c), F.col(policy.amount_account), salt, types[c], F.col(keys[policy.amount_account]))
     for c, label in policy.names.items():
-        new[c] = mask_name(F.col(c), label, salt)
+        new[c] = mask_name(F.col(c), label, salt, policy.name_range)
     for c in policy.accounts:
-        new[c] = mask_account(F.col(c), salt, types[c], F.col(keys[c]))
+        new[c] = mask_account(F.col(c), salt, types[c], F.col(keys[c]), policy.account_range, policy.account_offset)
     return staged.select(*[new.get(c, F.col(c)).alias(c) for c in df.columns])

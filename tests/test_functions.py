@@ -102,3 +102,14 @@ def test_brazilian_money_formats(spark):
     rows = df.select(brl_number(F.col("v")).alias("b"), compact_money(F.col("v")).alias("c")).collect()
     assert [r["b"] for r in rows] == ["1.234,56", "1.234.567,89", "5.000,00", "1.234.567,00", "12.345.678,90", None]
     assert [r["c"] for r in rows] == ["R$ 1.235", "R$ -1.234.568", "R$ 5.000", "R$ 1,2M", "R$ 12,3M", "—"]
+
+
+def test_masking_ranges_are_parameters(spark):
+    from dataclasses import replace
+
+    df = spark.createDataFrame([("123", "Ana Lima")], "account_raw string, name string")
+    wide = replace(masking.MaskPolicy(("account_raw",), {"name": "Cliente"}), account_range=10**12,
+                   account_offset=10**12, name_range=10**6)
+    row = masking.apply_policy(df, wide, "demo").first()
+    assert row["account_raw"] == str(1770312216 + 10**12)
+    assert row["name"].startswith("Cliente ") and len(row["name"]) == len("Cliente ") + 6
