@@ -12,10 +12,9 @@ def write_snapshots(df: DataFrame, path: str, date_col: str) -> None:
     """Replace only the days present in ``df`` under a table partitioned by ``date_col``.
 
     Dynamic partition overwrite leaves every other day intact, so rerunning a load rewrites the same
-    days with the same rows. An empty input writes nothing and changes nothing.
+    days with the same rows. An empty input carries no day, so it changes nothing (and the input is
+    evaluated once, by the write itself).
     """
-    if df.isEmpty():
-        return
     # Rebalance by day: rows of one day land in the same output partitions where possible, and adaptive
     # execution splits a large day into advisory-sized partitions instead of one task per day.
     (
