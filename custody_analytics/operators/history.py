@@ -132,3 +132,35 @@ def history_kpis(daily: DataFrame, flows: DataFrame, roa: DataFrame) -> DataFram
     last_roa = roa.agg(F.max_by("roa_pct", "month")).scalar()
     net = roa.agg(F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(38,2)")).scalar()
     return d.select("auc", "auc_delta", opened.alias("opened"), last_roa.alias("roa_pct"), net.alias("net_revenue"))
+
+
+def advisor_monthly_roa(revenue_in_period: DataFrame, positions_in_period: DataFrame, advisors: DataFrame,
+                        annualization: int = 12) -> DataFrame:
+    """Per advisor and month: gross revenue of the lines naming the advisor against the mean daily AuC
+    of the accounts mapped to that advisor today, with the annualised ROA in percent.
+
+    Advisors on revenue lines are trimmed and upper-cased (blank lines dropped); positions use today's
+    advisor map for the whole period, as the office history does. Only advisor-months with revenue
+    appear; the ROA is null unless the mean AuC is positive.
+    """
+    adv = F.upper(strip_ws(F.col("advisor")))
+    rev = (
+        revenue_in_period.where(adv.isNotNull() & (adv != ""))
+        .groupBy(adv.alias("advisor"), F.trunc("reference_date", "month").alias("month"))
+        .agg(money("gross_revenue").alias("gross_revenue"))
+    )
+    daily = (
+        with_account(positions_in_period.where(counts_toward_auc()))
+        .groupBy("account", "snapshot_date")
+        .agg(F.sum("gross_value").alias("_v"))
+        .join(advisors.where(F.col("advisor").isNotNull() & (F.col("advisor") != "")), "account")
+        .groupBy("advisor", "snapshot_date")
+        .agg(F.sum("_v").alias("_day"))
+    )
+    monthly = daily.groupBy("advisor", F.trunc("snapshot_date", "month").alias("month")).agg(
+        round_money(F.avg("_day")).alias("avg_auc"))
+    out = rev.join(monthly, ["advisor", "month"], "left")
+    return out.select(
+        "advisor", "month", "gross_revenue", F.coalesce("avg_auc", F.lit(0).cast("decimal(38,2)")).alias("avg_auc"),
+        ratio(F.col("gross_revenue"), F.col("avg_auc"), 100.0 * annualization, 4).alias("roa_pct"),
+    ).orderBy("advisor", "month")

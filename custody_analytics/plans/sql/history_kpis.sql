@@ -8,7 +8,7 @@ rev AS (SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month, round
         FROM revenue, d WHERE reference_date BETWEEN d.lo AND d.a GROUP BY 1),
 dd AS (SELECT snapshot_date, sum(gross_value) AS v FROM positions, d
        WHERE snapshot_date BETWEEN d.lo AND d.a AND asset_class IS NOT NULL AND asset_class <> 'Aluguel de Ações' GROUP BY 1),
-mon AS (SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS month, round(avg(v), 2) AS a FROM dd GROUP BY 1),
+mon AS (SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS month, (CAST((CASE WHEN sum(CAST(round(v * 1000000) AS HUGEINT)) >= 0 THEN (2 * sum(CAST(round(v * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) ELSE -((-2 * sum(CAST(round(v * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000)) END) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2))) AS a FROM dd GROUP BY 1),
 roa AS (SELECT rev.month, rev.nr, CASE WHEN mon.a > 0 THEN CAST(round(CAST(rev.g AS DECIMAL(38,10)) * 1200 / mon.a, 4) AS DOUBLE) END AS r
         FROM rev LEFT JOIN mon ON mon.month = rev.month)
 SELECT CAST(coalesce((SELECT auc FROM daily ORDER BY day DESC LIMIT 1), 0) AS DECIMAL(38,2)) AS auc,

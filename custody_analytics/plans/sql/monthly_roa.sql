@@ -7,7 +7,7 @@ rev AS (SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month,
 daily AS (SELECT snapshot_date, sum(gross_value) AS v FROM positions, d
           WHERE snapshot_date BETWEEN d.lo AND d.a AND asset_class IS NOT NULL AND asset_class <> 'Aluguel de Ações'
           GROUP BY 1),
-mon AS (SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS month, round(avg(v), 2) AS a FROM daily GROUP BY 1)
+mon AS (SELECT CAST(date_trunc('month', snapshot_date) AS DATE) AS month, (CAST((CASE WHEN sum(CAST(round(v * 1000000) AS HUGEINT)) >= 0 THEN (2 * sum(CAST(round(v * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000) ELSE -((-2 * sum(CAST(round(v * 1000000) AS HUGEINT)) + count(*) * 10000) // (2 * count(*) * 10000)) END) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2))) AS a FROM daily GROUP BY 1)
 SELECT rev.month, CAST(gross_revenue AS DECIMAL(38,2)) AS gross_revenue, CAST(net_revenue AS DECIMAL(38,2)) AS net_revenue,
        CAST(net_commission AS DECIMAL(38,2)) AS net_commission, CAST(net_payout AS DECIMAL(38,2)) AS net_payout,
        CAST(coalesce(round(mon.a, 0), 0) AS DECIMAL(38,0)) AS avg_auc,
