@@ -75,12 +75,11 @@ def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generat
     ``generated_at`` defaults to 08:00 UTC of the report date, the scheduled run time. ``with_texts``
     adds each item's title and description.
     """
-    # The rule items feed the ranking, the office list and the texts: materialise them once in the shared
-    # checkpoint folder so the four alert detectors run once and survive executor loss.
+    # The ranked items feed both the advisor documents and the office list: materialise them once, in one
+    # job, in the shared checkpoint folder so the four detectors run once and survive executor loss.
     shared_root(spark)
     ctx, rules = _rules(spark, root, as_of, dimensions=dimensions)
-    rules = [r.checkpoint(eager=True) for r in rules]
-    items = pr.advisor_priorities(*rules)
+    items = pr.advisor_priorities(*rules).checkpoint(eager=True)
     office = pr.office_priorities(items)
     ts = generated_at
     if ts is None:
