@@ -153,6 +153,8 @@ def test_contacts_equal_replay(spark, data_dir):
             follow = [c for c in cs if c["f"].get("next_follow_up")]
             want[lead] = (len(cs), day(cs[-1]["f"].get("contact_date")),
                           day(follow[-1]["f"]["next_follow_up"]) if follow else None)
-        got = {r["lead_id"]: (r["n_contacts"], r["last_contact"], r["next_follow_up"])
-               for r in records.contact_rollup(scan_table(spark, str(root), "change_log"))[0].collect()}
+        rollup, _, history = records.contact_rollup(scan_table(spark, str(root), "change_log"))
+        got = {r["lead_id"]: (r["n_contacts"], r["last_contact"], r["next_follow_up"]) for r in rollup.collect()}
         assert got == want, root
+        want_history = sorted((lead, c["record_key"]) for lead, cs in contacts.items() if lead in leads for c in cs)
+        assert sorted((r["lead_id"], r["contact_id"]) for r in history.collect()) == want_history
