@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custody_analytics.session import fresh_dir
 from custody_analytics.sources.tables import table_path
@@ -22,3 +23,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def held_out(id_col: str, folds: int, fold: int) -> Column:
+    """True for rows whose CRC-32 of the id as text leaves ``fold`` when divided by ``folds``."""
+    return F.crc32(F.col(id_col).cast("string")) % folds == fold
+
+
+def bounded_sample(rows: DataFrame, class_col: str, id_col: str, per_class: int) -> DataFrame:
+    """About ``per_class`` rows of each class (all, where there are fewer), chosen by a hash of their ids.
+
+    Classes are few (labels, languages): one count for each goes through the driver.
+    """
+    counts = rows.groupBy(class_col).count().collect()
+    share = F.lit(0.0)
+    for value, count in counts:
+        share = F.when(F.col(class_col) == F.lit(value), F.lit(per_class / count)).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))
