@@ -88,22 +88,20 @@ class PairIndexEncoder:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.rank_of_key[at], -1)
 
-    def encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        """Ids of each piece, as little-endian unsigned 32-bit integers."""
-        out, start, held = [], 0, 0
+    def encode_pieces(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in order, and how many each has."""
+        found, start, held = [], 0, 0
         for i, piece in enumerate(pieces):
             held += len(piece)
             if held >= PIECE_CHARS or i + 1 == len(pieces):
-                out += self._merge(pieces[start:i + 1])
+                found.append(self._merge(pieces[start:i + 1]))
                 start, held = i + 1, 0
-        return out
-
-    def _merge(self, pieces: Sequence[str]) -> list[bytes]:
-        v, text = self.vocabulary, "".join(pieces)
-        data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-        # Where each character starts in the bytes, to turn lengths in characters into places of bytes.
-        at_byte = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        word_ends = at_byte[np.cumsum(np.fromiter(map(len, split_words(pieces)), np.int64))]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _merge(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        v = self.vocabulary
+        text, word_ends, piece_ends = split_words(pieces)
+        data = np.frombuffer(text, np.uint8)
         symbols = v.byte_ids[data]
         following = np.arange(1, len(data) + 1, dtype=np.int32)
         before = following - 2
@@ -148,10 +146,7 @@ class PairIndexEncoder:
             previous = previous[previous >= 0]
             index(np.concatenate([previous[symbols[previous] != v.merged[rank]], first[inside]]))
         alive = symbols >= 0
-        ids = symbols[alive].astype("<u4").tobytes()
-        ends = at_byte[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))]
-        cuts = (4 * np.append(0, np.cumsum(alive))[ends]).tolist()
-        return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+        return symbols[alive].astype(np.uint32), np.diff(np.append(0, np.cumsum(alive))[piece_ends], prepend=0)
 
 
 def _leftmost(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,8 +172,8 @@ def _round_trip(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Re
     decimal = [str(i) for i in range(len(v.token_bytes))]
     for batch in batches:
         counts, id_digests, text_digests = [], [], []
-        for encoded in encoder.encode([t or "" for t in batch.column(1).to_pylist()]):
-            ids = np.frombuffer(encoded, "<u4").tolist()
+        for encoded in encoder.encode(t or "" for t in batch.column(1).to_pylist()):
+            ids = encoded.tolist()
             counts.append(len(ids))
             id_digests.append(hashlib.sha256(",".join([decimal[i] for i in ids]).encode()).hexdigest())
             text_digests.append(hashlib.sha256(decode(ids, v.token_bytes).encode()).hexdigest())
@@ -191,7 +186,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Record
     v = vocabulary.value
     encoder = PieceEncoder(PairIndexEncoder(v).encode_pieces, v.special)
     for batch in batches:
-        ids = [np.frombuffer(e, "<u4").astype(np.int32) for e in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+        ids = [e.astype(np.int32) for e in encoder.encode(t or "" for t in batch.column(1).to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
 
 

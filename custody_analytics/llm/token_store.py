@@ -111,8 +111,8 @@ class TokenFile:
 def _encoder(spec: str) -> PieceEncoder | None:
     """An encoder that remembers pieces, or None where the file has other steps than byte-level BPE.
 
-    The library's merge step is called for distinct words only; its split of whole texts would take most
-    of the time. One encoder serves all tasks of a worker process.
+    The library's merge step is called for new words only; its split of whole texts would take most of the
+    time. One encoder serves all tasks of a worker process.
     """
     tokenizer = Tokenizer.from_str(spec)
     split = tokenizer.pre_tokenizer
@@ -123,27 +123,23 @@ def _encoder(spec: str) -> PieceEncoder | None:
     letters = dict(enumerate(byte_letters()))
     model = tokenizer.model
 
-    def encode_pieces(pieces: Sequence[str]) -> list[bytes]:
-        words = split_words(pieces)
-        ids = {w: np.array([t.id for t in model.tokenize(w.encode("utf-8", "replace").decode("latin-1").translate(letters))],
-                           "<u4").tobytes() for w in set(words)}
-        encoded = [ids[w] for w in words]
-        joined = b"".join(encoded)
-        chars = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        tokens = np.append(0, np.cumsum(np.fromiter(map(len, encoded), np.int64, len(words))))
-        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        cuts = tokens[np.searchsorted(chars, ends, side="right")].tolist()
-        return [joined[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+    def encode_pieces(pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        data, words, ends = split_words(pieces)
+        text, cuts = data.decode("latin-1").translate(letters), words.tolist()
+        encoded = [model.tokenize(text[a:b]) for a, b in zip([0, *cuts], cuts, strict=False)]
+        tokens = np.append(0, np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded))))
+        counts = np.diff(tokens[np.searchsorted(words, ends, side="right")], prepend=0)
+        return np.fromiter((t.id for ts in encoded for t in ts), np.uint32, tokens[-1]), counts
 
-    return PieceEncoder(encode_pieces, {t.content: i for i, t in added.items()}, remembered=400_000)
+    return PieceEncoder(encode_pieces, {t.content: i for i, t in added.items()})
 
 
-def encode_batch(spec: str, texts: Sequence[str]) -> list[np.ndarray]:
+def encode_batch(spec: str, texts: Sequence[str]) -> Iterator[np.ndarray]:
     """Ids of each text as the ``tokenizers`` library gives them, without added special tokens."""
     encoder = _encoder(spec)
     if encoder:
-        return [np.frombuffer(ids, "<u4") for ids in encoder.encode(texts)]
-    return [np.array(e.ids, "<u4") for e in Tokenizer.from_str(spec).encode_batch(list(texts), add_special_tokens=False)]
+        return encoder.encode(texts)
+    return (np.array(e.ids, np.uint32) for e in Tokenizer.from_str(spec).encode_batch(list(texts), add_special_tokens=False))
 
 
 def _write(batches: Iterator[pa.RecordBatch], spec, end_id: int, folder: str, id_bytes: int) -> Iterator[pa.RecordBatch]:
