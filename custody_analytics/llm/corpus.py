@@ -40,3 +40,13 @@ def bounded_sample(rows: DataFrame, class_col: str, id_col: str, per_class: int)
     for value, count in counts:
         share = F.when(F.col(class_col) == F.lit(value), F.lit(per_class / count)).otherwise(share)
     return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, text_col: str, id_col: str, per_label: int) -> DataFrame:
+    """``id, label, text`` of about ``per_label`` documents of each label.
+
+    The labels are sampled first, so only their bounded sample is sent to the documents.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label is not null")
+    sample = bounded_sample(known, "label", "id", per_label)
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id").select("id", "label", "text")

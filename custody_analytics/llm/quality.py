@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custody_analytics.llm.corpus import bounded_sample, held_out, read_table
+from custody_analytics.llm.corpus import held_out, labelled_sample, read_table
 from custody_analytics.llm.training import Adam, balanced
 
 WIDTH = 6
@@ -116,14 +116,13 @@ def _draw(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
             pa.schema({"id": pa.int64(), "place": pa.int32(), "label": pa.int32(), "chunk": pa.binary(), "filled": pa.float32()}))
 
 
-def learn(labelled: DataFrame, label_col: str = "quality", text_col: str = "text", id_col: str = "doc_id",
+def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", text_col: str = "text", id_col: str = "doc_id",
           per_label: int = 1500, chunks_each: int = 3) -> ByteNetwork:
     """Train on about ``per_label`` documents of each label, with up to ``chunks_each`` chunks of each.
 
     Rows without a label are left out. The driver holds the drawn chunks: some 5 MB at most by default.
     """
-    known = labelled.select(F.xxhash64(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
-    sample = bounded_sample(known.where("label is not null"), "label", "id", per_label)
+    sample = labelled_sample(docs, labels, label_col, text_col, id_col, per_label).withColumn("id", F.xxhash64("id"))
     drawn = sample.mapInArrow(partial(_draw, most=chunks_each), "id bigint, place int, label int, chunk binary, filled float")
     rows = sorted(drawn.collect())
     chunks = np.frombuffer(b"".join(r.chunk for r in rows), np.uint8).reshape(-1, CHUNK + WIDTH - 1)
@@ -151,5 +150,5 @@ def document_quality(spark: SparkSession, root: str, threshold: float = 0.3) ->
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     out = held_out("doc_id", 5, 0)
     labels = read_table(spark, root, "labels").select("doc_id", "quality")
-    scored = score_texts(docs, learn(docs.where(~out).join(labels, "doc_id")))
+    scored = score_texts(docs, learn(docs.where(~out), labels.where(~out)))
     return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

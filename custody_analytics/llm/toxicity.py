@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custody_analytics.llm.corpus import bounded_sample, held_out, read_table
+from custody_analytics.llm.corpus import held_out, labelled_sample, read_table
 from custody_analytics.llm.language_id import Profiles, learn_profiles
 from custody_analytics.llm.training import Adam, balanced
 
@@ -182,16 +182,15 @@ def best_limit(odds: np.ndarray, labels: np.ndarray) -> float:
     return float((bounds[at] + bounds[at + 1]) / 2)
 
 
-def learn(labelled: DataFrame, profiles: Profiles, label_col: str = "toxic", text_col: str = "text", id_col: str = "doc_id",
-          per_label: int = 1500, longest: int = 20_000, least: int = 30) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, profiles: Profiles, label_col: str = "toxic", text_col: str = "text",
+          id_col: str = "doc_id", per_label: int = 1500, longest: int = 20_000, least: int = 30) -> ToxicityModel:
     """Train on about ``per_label`` documents of each label and calibrate on a further fifth of them.
 
     Only texts of up to ``longest`` characters are learned from, so the driver holds some 60 MB at most.
     Languages with fewer than ``least`` calibration texts of either label share one limit.
     """
-    known = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
-    known = known.where((F.length("text") <= longest) & F.col("label").isNotNull())
-    rows = sorted(bounded_sample(known, "label", "id", per_label).collect(), key=lambda r: (str(r.id), r.text))
+    sample = labelled_sample(docs, labels, label_col, text_col, id_col, per_label)
+    rows = sorted(sample.where(F.length("text") <= longest).collect(), key=lambda r: (str(r.id), r.text))
     return fit([r.text for r in rows], np.array([r.label for r in rows], np.float64), profiles, least)
 
 
@@ -241,6 +240,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     out = held_out("doc_id", 4, 2)
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = learn(docs.where(~out).join(labels, "doc_id"), learn_profiles(docs.where(~out)))
+    model = learn(docs.where(~out), labels.where(~out), learn_profiles(docs.where(~out)))
     return score_texts(docs, model).select(
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
