@@ -166,20 +166,22 @@ def decode(ids: Sequence[int], token_bytes: Sequence[bytes]) -> str:
     return b"".join([token_bytes[i] for i in ids]).decode("utf-8", "replace")
 
 
-def _round_trip(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
+def _round_trip(batches: Iterator[pa.RecordBatch], vocabulary, with_ids: bool) -> Iterator[pa.RecordBatch]:
     v = vocabulary.value
     encoder = PieceEncoder(PairIndexEncoder(v).encode_pieces, v.special)
     decimal = [str(i) for i in range(len(v.token_bytes))]
     for batch in batches:
-        counts, id_digests, text_digests = [], [], []
+        all_ids, counts, id_digests, text_digests = [], [], [], []
         for encoded in encoder.encode(t or "" for t in batch.column(1).to_pylist()):
             ids = encoded.tolist()
+            all_ids.append(encoded.astype(np.int32))
             counts.append(len(ids))
             id_digests.append(hashlib.sha256(",".join([decimal[i] for i in ids]).encode()).hexdigest())
             text_digests.append(hashlib.sha256(decode(ids, v.token_bytes).encode()).hexdigest())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()),
-             pa.array(text_digests, pa.string())], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+             pa.array(text_digests, pa.string()), *[pa.array(all_ids, pa.list_(pa.int32()))] * with_ids],
+            names=["id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids])
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
@@ -214,14 +216,16 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids",
     return _apply(encoded, _decode, ids_col, id_col, vocabulary, "text string")
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", id_col: str = "doc_id",
+               with_ids: bool = False) -> DataFrame:
     """Encode every text and decode its ids again; one row per input row, in one pass.
 
-    Returns ``id_col, n_tokens, ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256``.
-    Null texts count as empty. Rows may repeat and ids may be null; other columns are ignored.
+    Returns ``id_col, n_tokens, ids_sha256`` (of the decimal ids joined by commas), ``decoded_sha256`` and,
+    if asked for, ``ids``. Null texts count as empty. Rows may repeat and ids may be null; other columns
+    are ignored.
     """
-    return _apply(docs, _round_trip, text_col, id_col, vocabulary,
-                  "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+    return _apply(docs, partial(_round_trip, with_ids=with_ids), text_col, id_col, vocabulary, fields)
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

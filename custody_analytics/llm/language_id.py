@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custody_analytics.llm.corpus import bounded_sample, held_out, read_table
 
@@ -132,27 +133,26 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return Profiles.of([tuple(r) for r in best.where(F.col("rank") < RANKS).select("language", "gram", "rank").collect()])
 
 
-def _predict(batches: Iterator[pa.RecordBatch], profiles: Profiles) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], profiles: Profiles, place: int, names: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [profiles.predict(t) for t in batch.column(1).to_pylist()]
+        found = [profiles.predict(t) for t in batch.column(place).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-            names=["id", "lang_pred", "score"])
+            [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+            names=[*batch.schema.names, *names])
 
 
-def identify(docs: DataFrame, profiles: Profiles, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``id_col, lang_pred, score``: the language of every whole text, one row per input row.
+def identify(docs: DataFrame, profiles: Profiles, text_col: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the language of every whole text and its score, in two columns with these ``names``.
 
-    Null texts and texts without a letter give ``und``. Ids may repeat or be null; other columns are ignored.
+    Null texts and texts without a letter give ``und``. Rows and other columns stay as they are.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(partial(_predict, profiles=profiles), schema).withColumnRenamed("id", id_col)
+    schema = T.StructType([*docs.schema.fields, T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
+    return docs.mapInArrow(partial(_predict, profiles=profiles, place=docs.columns.index(text_col), names=names), schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of all ``documents``, learned from the two thirds of them that are not held out."""
     docs = read_table(spark, root, "documents")
     out = held_out("doc_id", 3, 1)
-    found = identify(docs, learn_profiles(docs.where(~out)))
+    found = identify(docs.select("doc_id", "text"), learn_profiles(docs.where(~out)))
     return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")

@@ -17,7 +17,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custody_analytics.llm.corpus import read_table
+from custody_analytics.llm.corpus import free_name, read_table
 
 # Strings that a part of a pattern may stand for before it counts as unknown.
 MOST_STRINGS = 64
@@ -136,27 +136,29 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
     return F.when(text.rlike(rule.pattern), F.aggregate(lengths, start, add)["found"]).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``id_col, text_col, spans``: matches of all rules in every whole text, one row per input row.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", id_col: str = "doc_id",
+                 spans_col: str = "spans") -> DataFrame:
+    """``docs`` with the matches of all rules in every whole text, in a new column ``spans_col``.
 
-    ``spans`` is an array of ``kind, start, end`` in characters, by start and then in the order of the
-    rules. Null texts count as empty. Rows with one id may repeat, and a null id is no hindrance: such rows
-    are searched in full. Other columns are ignored.
+    It is an array of ``kind, start, end`` in characters, by start and then in the order of the rules. Null
+    texts have none. Rows and other columns stay as they are; rows with one id may repeat, and those
+    without an id are searched in full.
     """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     indexed = {k: q for k, q in queries.items() if q}
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    searched = {k: F.lit(True) for k in queries}
+    text, searched, rows = F.coalesce(F.col(text_col), F.lit("")), {k: F.lit(True) for k in queries}, docs
     if indexed:
         trigrams = {t for q in indexed.values() for options in q for o in options for t in o}
-        rows = rows.join(candidates(trigram_index(rows, trigrams, "text", "id"), indexed), "id", "left")
-        searched |= {k: F.col("id").isNull() | F.coalesce(F.array_contains("kinds", k), F.lit(False)) for k in indexed}
+        kinds = free_name(docs, "kinds")
+        found = candidates(trigram_index(docs, trigrams, text_col, id_col), indexed)
+        rows = docs.join(found.select(F.col("id").alias(id_col), F.col("kinds").alias(kinds)), id_col, "left")
+        searched |= {k: F.col(id_col).isNull() | F.coalesce(F.array_contains(kinds, k), F.lit(False)) for k in indexed}
     none = F.array().cast("array<struct<start:int,place:int,end:int>>")
-    each = [F.when(searched[r.kind], _spans(F.col("text"), r, i)).otherwise(none) for i, r in enumerate(rules)]
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
+    each = [F.when(searched[r.kind], _spans(text, r, i)).otherwise(none) for i, r in enumerate(rules)]
+    names = F.array(*[F.lit(r.kind) for r in rules])
     named = F.transform(F.array_sort(F.concat(*each)), lambda s: F.struct(
-        F.get(kinds, s["place"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return rows.select(F.col("id").alias(id_col), F.col("text").alias(text_col), named.alias("spans"))
+        F.get(names, s["place"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return rows.select(*docs.columns, named.alias(spans_col))
 
 
 def redact(text: Column, spans: Column, instead: str = "[SECRET]") -> Column:
@@ -174,7 +176,7 @@ def redact(text: Column, spans: Column, instead: str = "[SECRET]") -> Column:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """How many secrets of each kind all ``documents`` hold, and where."""
-    found = find_secrets(read_table(spark, root, "documents"))
+    found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:
