@@ -112,7 +112,8 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", text_
 
     # The percentiles are near the wanted places; the largest ids below them are exact.
     near = range_of(sorted(set(cuts[:-1])))
-    ends = sorted(r[0] for r in docs.where(key.isNotNull()).groupBy(near).agg(F.max(key).alias("end")).select("end").collect())
+    ranges = docs.where(key.isNotNull()).select(near.alias("range"), key.alias("id")).groupBy("range").agg(F.max("id").alias("end"))
+    ends = sorted(r.end for r in ranges.collect())
     place, last = F.coalesce(range_of(ends), F.lit(0)), F.lit(max(0, len(ends) - 1))
     followed = F.array(*[F.lit(e) for e in ends]) if ends else F.array().cast("array<bigint>")
     copies = F.when(F.array_contains(followed, key), F.array(
