@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ def money(col: Column | str, places: int = 2) -> Column:
 def ratio(num: Column, den: Column, scale: float = 1.0, places: int = 1) -> Column:
     """``num * scale / den`` rounded half-up to ``places`` as a double; null unless ``den > 0``.
 
-    The arithmetic runs in decimal, scaling before dividing, with operand sizes chosen so the quotient
-    keeps 12 decimal places: the final rounding sees the exact value, not a binary approximation or an
-    already rounded quotient.
+    The rounding is done by whole division of exact decimals, so it sees the exact value and not a binary
+    approximation or an already rounded quotient. Totals may have up to 25 digits before the point.
     """
-    factor = F.lit(int(scale)).cast("decimal(5,0)") if float(scale).is_integer() else F.lit(scale).cast("decimal(10,2)")
-    q = num.cast("decimal(20,6)") * factor / den.cast("decimal(20,6)")
-    return F.when(den > 0, F.round(q, places).cast("double"))
+    factor = Decimal(str(scale)) * 10 ** places
+    wide = "decimal(38,6)"
+    top = F.abs(num.cast(wide)) * F.lit(2 * factor)
+    below = den.cast(wide)
+    halves = F.call_function("div", (top + below).cast(wide), (below * 2).cast(wide))
+    return F.when(den > 0, F.signum(num.cast("double")) * halves / F.lit(float(10 ** places)))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from custody_analytics.functions.keys import strip_ws
 
-# Precomposed Latin letters with diacritics and their base letters, in Unicode order (Latin-1 Supplement).
-ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUUYaaaaaaceeeeiiiinooooouuuuyy"
+# Precomposed Latin letters and their base letters: all that decompose into a letter and combining marks.
+_LETTERS = {c: unicodedata.normalize("NFD", c) for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])}
+ACCENTED = "".join(c for c, parts in _LETTERS.items() if len(parts) > 1)
+UNACCENTED = "".join(_LETTERS[c][0] for c in ACCENTED)
 
 
 def is_blank(col: Column) -> Column:

@@ -128,7 +128,8 @@ def dormant_accounts(revenue: DataFrame, positions: DataFrame, names: DataFrame,
         F.col("last_revenue_date").isNull() | (F.col("last_revenue_date") < F.date_sub(a, days))
     )
     if never_billed_from is None:
-        first = with_account(positions).groupBy("account").agg(F.min("snapshot_date").alias("_first"))
+        unbilled = cand.where("last_revenue_date is null").select("account")
+        first = with_account(positions).join(unbilled, "account", "left_semi").groupBy("account").agg(F.min("snapshot_date").alias("_first"))
         cand = cand.join(first, "account", "left")
         origin = F.col("_first")
     else:

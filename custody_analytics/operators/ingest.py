@@ -1,28 +1,27 @@
 """Ingestion of landed custodian responses and uploaded sheets.
 
 Responses arrive as ``(response_id, endpoint, account_raw, request_date, status, body)`` rows with the
-JSON body as text. Bodies are parsed once with ``from_json`` against declared schemas whose leaves are
+JSON body as text. Bodies are parsed with ``from_json`` against declared schemas whose leaves are
 strings (custodians send numbers both bare and quoted); numbers are cast afterwards. Every branch is
 flattened with higher-order functions inside the JVM and exploded once with ``inline``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import as_date, lenient_date
+from custody_analytics.functions.documents import is_json_object, json_document, with_computed
 from custody_analytics.functions.keys import canonical_account, strip_ws
 from custody_analytics.functions.text import blank_to_null
 
 # ── Validation ──────────────────────────────────────────────────────────────
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the text is a well-formed JSON object (truncated or non-object JSON is False)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
-
-
 def is_json_array(body: Column) -> Column:
     """True when the text is a well-formed JSON array."""
     return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
@@ -45,46 +44,38 @@ def position_outcomes(responses: DataFrame, stored_days: DataFrame, as_of) -> Da
 
     ``skipped`` when the day is already stored, a weekend or after ``as_of``; otherwise ``superseded``
     unless it is the latest response of its account and day; the latest is ``rejected`` (reason
-    ``status``, ``invalid_json`` or ``no_account``) or ``loaded``. ``stored_days`` has one column
-    ``snapshot_date`` with distinct stored days.
+    ``status``, ``invalid_json``, ``no_account`` or ``bad_number``) or ``loaded``. ``stored_days`` has one
+    column ``snapshot_date`` with distinct stored days. Only bodies that may load are read, after the
+    latest responses are known.
     """
     a = as_date(as_of)
-    r = responses.withColumn("account", canonical_account(F.col("account_raw")))
     stored = stored_days.select(F.col("snapshot_date").alias("request_date"), F.lit(True).alias("_stored"))
-    r = r.join(stored, "request_date", "left")
+    r = responses.select("response_id", canonical_account(F.col("account_raw")).alias("account"), "request_date",
+                         "status").join(F.broadcast(stored), "request_date", "left")  # one row per calendar day
     skipped = F.coalesce(F.col("_stored"), F.lit(False)) | (F.weekday("request_date") >= 5) | (F.col("request_date") > a)
     r = r.withColumn("_skip", skipped)
     top = r.groupBy("account", "request_date").agg(
         F.max(F.when(~F.col("_skip"), F.col("response_id"))).alias("_top"))
     r = r.join(top, [r["account"].eqNullSafe(top["account"]), r["request_date"].eqNullSafe(top["request_date"])],
                "left").select(r["*"], top["_top"])
-    acct = F.get_json_object(F.col("body"), "$.AccountNumber")
-    reason = (
-        F.when(F.col("status") != 200, "status")
-        .when(~is_json_object(F.col("body")), "invalid_json")
-        .when(acct.isNull() | (strip_ws(acct) == ""), "no_account")
-    )
-    outcome = (
-        F.when(F.col("_skip"), "skipped")
-        .when(F.col("response_id") != F.col("_top"), "superseded")
-        .when(reason.isNotNull(), "rejected")
-        .otherwise("loaded")
-    )
-    return r.select(
-        "response_id", "account", "request_date", outcome.alias("outcome"),
-        F.when(outcome == "rejected", reason).alias("reason"), "account_raw", "body",
-    )
-
-
-def accepted_position_responses(responses: DataFrame) -> DataFrame:
-    """Latest response per account and day with status 200, a JSON object body and an account number."""
-    r = latest_response(responses.withColumn("account", canonical_account(F.col("account_raw"))),
-                        ["account", "request_date"])
-    acct = F.get_json_object(F.col("body"), "$.AccountNumber")
-    return r.where(
-        F.col("is_latest") & (F.col("status") == 200) & is_json_object(F.col("body"))
-        & acct.isNotNull() & (strip_ws(acct) != "")
-    ).drop("is_latest")
+    state = F.when(F.col("_skip"), "skipped").when(F.col("response_id") != F.col("_top"), "superseded")
+    failed = F.when(F.col("status") != 200, "status")
+    r = r.select("response_id", "account", "request_date", state.alias("_state"), failed.alias("_failed"))
+    open_ = r.where(F.col("_state").isNull() & F.col("_failed").isNull()).select("response_id")
+    read = read_positions(responses.join(open_, "response_id", "left_semi"))
+    refused = read.where("reason is not null").groupBy("response_id").agg(F.min("reason").alias("_why"))
+    reason = F.when(F.col("_state").isNull(), F.coalesce("_failed", "_why"))
+    outcome = F.coalesce(F.col("_state"), F.when(reason.isNotNull(), "rejected").otherwise("loaded"))
+    return r.join(refused, "response_id", "left").select(
+        "response_id", "account", "request_date", outcome.alias("outcome"), reason.alias("reason"))
+
+
+def latest_position_responses(responses: DataFrame) -> DataFrame:
+    """The latest response per account and day, where its status is 200; bodies are fetched for those only."""
+    narrow = responses.select("response_id", "request_date", "status",
+                              canonical_account(F.col("account_raw")).alias("account"))
+    latest = latest_response(narrow, ["account", "request_date"]).where(F.col("is_latest") & (F.col("status") == 200))
+    return responses.join(latest.select("response_id"), "response_id", "left_semi")
 
 
 # ── Position documents ─────────────────────────────────────────────────────
@@ -275,16 +266,41 @@ def position_rows(doc: Column) -> Column:
     return F.concat(fixed_income, funds, options, stocks, lending, cash, notes, crypto, pension, pending, collateral)
 
 
-def flatten_positions(accepted: DataFrame) -> DataFrame:
-    """The eighteen ``positions`` columns from accepted position responses, dated by the requested day.
+_NUMBERS = {"quantity": "double", "price": "double", "gross": "decimal(20,6)", "tax": "decimal(20,6)",
+            "iof": "decimal(20,6)", "net": "decimal(20,6)"}
+
+
+def read_positions(responses: DataFrame) -> DataFrame:
+    """Parse each position body once: its account number, its holdings as text rows and why it is refused.
+
+    ``reason`` is ``invalid_json`` unless the body is one JSON object, ``no_account`` without an account
+    number, ``bad_number`` if a number of a holding is not numeric or too large for its column, else null.
+    """
+    doc, rows = F.col("_document"), F.col("holdings")
+    read = with_computed(responses, "_document", json_document(F.col("body"), POSITION_DOCUMENT)).drop("body")
+    read = with_computed(read, "holdings", position_rows(doc))
+
+    def unreadable(row: Column) -> Column:
+        return reduce(or_, [row[c].isNotNull() & row[c].try_cast(kind).isNull() for c, kind in _NUMBERS.items()])
+
+    number = doc["AccountNumber"]
+    reason = (
+        F.when(doc.isNull(), "invalid_json")
+        .when(number.isNull() | (strip_ws(number) == ""), "no_account")
+        .when(F.exists(rows, unreadable), "bad_number")
+    )
+    return read.select("response_id", "request_date", number.alias("account_number"), "holdings", reason.alias("reason"))
+
+
+def flatten_positions(responses: DataFrame) -> DataFrame:
+    """The eighteen ``positions`` columns from landed position responses, dated by the requested day.
 
-    Numbers that are absent read as 0 where the branch lists them; tax, IOF and net value are never
-    null. Maturities keep their first ten characters and invalid ones become null.
+    Refused bodies give no rows. Numbers that are absent read as 0 where the branch lists them; tax, IOF
+    and net value are never null. Maturities keep their first ten characters and invalid ones become null.
     """
-    doc = F.from_json(F.col("body"), POSITION_DOCUMENT)
-    rows = accepted.select(
-        doc["AccountNumber"].alias("account_raw"), F.col("request_date").alias("snapshot_date"),
-        F.inline(position_rows(doc)),
+    rows = read_positions(responses).where("reason is null").select(
+        F.col("account_number").alias("account_raw"), F.col("request_date").alias("snapshot_date"),
+        F.inline("holdings"),
     )
     money = "decimal(20,6)"
     zero = F.lit(0).cast(money)

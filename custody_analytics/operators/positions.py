@@ -56,19 +56,22 @@ def account_auc_latest(positions: DataFrame) -> DataFrame:
     )
 
 
+def account_class_auc(positions: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
+    """``account, asset_class, auc, snapshot_date`` on the latest snapshot, rounded to cents."""
+    return (
+        restrict(with_account(latest_snapshot(positions).where(counts_toward_auc())), allowed)
+        .groupBy("account", "asset_class")
+        .agg(money("gross_value").alias("auc"), F.max("snapshot_date").alias("snapshot_date"))
+    )
+
+
 def auc_by_account_class(positions: DataFrame, names: DataFrame, advisors: DataFrame, profiles: DataFrame,
                          allowed: DataFrame | None = None) -> DataFrame:
     """The current book: AuC per account and class with client, advisor and investor profile.
 
     ``allowed`` (accounts) restricts the rows to a scope; the latest date stays table-wide.
     """
-    snap = latest_snapshot(positions)
-    agg = (
-        restrict(with_account(snap.where(counts_toward_auc())), allowed)
-        .groupBy("account", "asset_class")
-        .agg(money("gross_value").alias("auc"), F.max("snapshot_date").alias("snapshot_date"))
-    )
-    out = enrich_accounts(agg, names, advisors).join(profiles.select("account", "profile"), "account", "left")
+    out = enrich_accounts(account_class_auc(positions, allowed), names, advisors).join(profiles.select("account", "profile"), "account", "left")
     out = out.withColumn("profile", F.coalesce(F.col("profile"), F.lit("Sem perfil")))
     sort_name = F.when(F.col("client") == "", F.col("account")).otherwise(F.col("client"))
     return out.orderBy(sort_name, "asset_class", "account").select(
@@ -137,11 +140,15 @@ def auc_summary(positions: DataFrame, allowed: DataFrame | None = None) -> DataF
     ).select("auc", "active_accounts", latest.alias("snapshot_date"))
 
 
-def option_positions(positions: DataFrame, names: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
+def current_options(positions: DataFrame) -> DataFrame:
     """Option rows on the latest day that has options (which may precede the latest snapshot)."""
     opts = positions.where(F.col("asset_class") == OPTIONS)
-    day = latest_date(opts, "snapshot_date")
-    rows = restrict(with_account(opts.where(F.col("snapshot_date") == day)), allowed)
+    return opts.where(F.col("snapshot_date") == latest_date(opts, "snapshot_date"))
+
+
+def option_positions(positions: DataFrame, names: DataFrame, allowed: DataFrame | None = None) -> DataFrame:
+    """Current option rows with their accounts' clients."""
+    rows = restrict(with_account(current_options(positions)), allowed)
     out = rows.join(names, "account", "left").withColumn("client", F.coalesce("client", F.lit("")))
     return out.select(
         "account", "client", "subclass", "name", "ticker", "maturity_date", "side", "quantity", "price",
@@ -294,8 +301,7 @@ def class_allocation_drift(positions: DataFrame, prior_date: Column) -> DataFram
     """Per account on both the latest snapshot and ``prior_date``: each class's share of AuC then and now.
 
     Shares are percentages of the account's AuC rounded to 2 places (0 for a class absent on one date);
-    ``drift_pct`` is the change in share. One pass reads both days; accounts are aggregated before the
-    per-account totals are joined back.
+    ``drift_pct`` is the change in share. The accounts' totals are sums of their classes.
     """
     latest = latest_date(positions, "snapshot_date")
     both = with_account(positions.where(
@@ -303,7 +309,7 @@ def class_allocation_drift(positions: DataFrame, prior_date: Column) -> DataFram
     now = F.when(F.col("snapshot_date") == latest, F.col("gross_value"))
     then = F.when(F.col("snapshot_date") == prior_date, F.col("gross_value"))
     per_class = both.groupBy("account", "asset_class").agg(F.sum(now).alias("_now"), F.sum(then).alias("_then"))
-    totals = both.groupBy("account").agg(F.sum(now).alias("_tnow"), F.sum(then).alias("_tthen")).where(
+    totals = per_class.groupBy("account").agg(F.sum("_now").alias("_tnow"), F.sum("_then").alias("_tthen")).where(
         (F.col("_tnow") > 0) & (F.col("_tthen") > 0))
     j = per_class.join(totals, "account")
     share = ratio(F.coalesce(F.col("_now"), F.lit(0)), F.col("_tnow"), 100.0, 2)

@@ -48,8 +48,7 @@ def auc_by_class(spark: SparkSession, root: str, as_of=None, scope: dim.Scope |
                  dimensions: str | None = None) -> DataFrame:
     """Office AuC per class on the latest snapshot, from the rounded per-account values."""
     ctx = ReportContext(spark, root, as_of, scope, dimensions)
-    book = pos.auc_by_account_class(ctx.tables.positions, ctx.names, ctx.advisors, ctx.profiles, ctx.allowed)
-    return pos.auc_by_class(book)
+    return pos.auc_by_class(pos.account_class_auc(ctx.tables.positions, ctx.allowed))
 
 
 def account_holdings(spark: SparkSession, root: str, account: str | None = None, scope: dim.Scope | None = None,
@@ -88,8 +87,7 @@ def option_positions(spark: SparkSession, root: str, scope: dim.Scope | None = N
 def underlying_prices(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Latest close of each underlying referenced by current option positions."""
     ctx = ReportContext(spark, root, as_of)
-    options = pos.option_positions(ctx.tables.positions, ctx.names)
-    return pos.underlying_prices(options, ctx.tables.quotes, ctx.as_of)
+    return pos.underlying_prices(pos.current_options(ctx.tables.positions), ctx.tables.quotes, ctx.as_of)
 
 
 def asset_class_daily_auc(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import canonical_account, strip_ws
 from custody_analytics.operators import ingest, masking
 from custody_analytics.operators.periods import latest_date, latest_snapshot
+from custody_analytics.session import shared_root
 from custody_analytics.sinks.writers import append_new, write_snapshots
 from custody_analytics.sources.landing import landing_manifest as _manifest
 from custody_analytics.sources.tables import Tables, scan_table, table_path
@@ -41,14 +42,13 @@ def _stored_days(positions: DataFrame) -> DataFrame:
 def daily_position_load(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Outcome of every landed position response: skipped, superseded, rejected (with reason) or loaded."""
     t = Tables(spark, root)
-    out = ingest.position_outcomes(_responses(t, "positions"), _stored_days(t.positions), _load_day(t, as_of))
-    return out.select("response_id", "account", "request_date", "outcome", "reason")
+    return ingest.position_outcomes(_responses(t, "positions"), _stored_days(t.positions), _load_day(t, as_of))
 
 
 def flatten_positions(spark: SparkSession, root: str) -> DataFrame:
     """Position rows of every accepted landed response (latest per account and day), dated by request."""
     t = Tables(spark, root)
-    return ingest.flatten_positions(ingest.accepted_position_responses(_responses(t, "positions")))
+    return ingest.flatten_positions(ingest.latest_position_responses(_responses(t, "positions")))
 
 
 def position_day_gaps(spark: SparkSession, root: str, start=HISTORY_START, as_of=None) -> DataFrame:
@@ -144,18 +144,21 @@ def run_daily_position_load(spark: SparkSession, landing_root: str, warehouse: s
     """
     landing = Tables(spark, landing_root)
     stored = Tables(spark, warehouse)
-    outcomes = ingest.position_outcomes(_responses(landing, "positions"), _stored_days(stored.positions),
+    responses = _responses(landing, "positions")
+    shared_root(spark)
+    outcomes = ingest.position_outcomes(responses, _stored_days(stored.positions),
                                         _load_day(landing, as_of)).checkpoint(eager=True)
     rejects = outcomes.where(F.col("outcome") == "rejected").select("response_id", "account", "request_date",
                                                                      "reason")
     write_snapshots(rejects, table_path(warehouse, "position_rejects"), "request_date")
-    loaded = ingest.flatten_positions(outcomes.where(F.col("outcome") == "loaded").withColumn("status", F.lit(200)))
+    wanted = outcomes.where(F.col("outcome") == "loaded").select("response_id")
+    loaded = ingest.flatten_positions(responses.join(wanted, "response_id", "left_semi"))
     if mask_salt is not None:
         loaded = masking.apply_policy(loaded, masking.DEFAULT_POLICIES["positions"], mask_salt)
     write_snapshots(loaded, table_path(warehouse, "positions"), "snapshot_date")
     appended = append_new(spark, first_seen_rows(Tables(spark, warehouse).positions, stored.first_seen),
                           table_path(warehouse, "first_seen"), "account", schemas.FIRST_SEEN)
-    return {"outcomes": outcomes.drop("account_raw", "body"), "rejects": rejects, "appended": appended}
+    return {"outcomes": outcomes, "rejects": rejects, "appended": appended}
 
 
 def run_first_seen_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -181,7 +184,12 @@ def run_model_portfolio_load(spark: SparkSession, landing_root: str, warehouse:
 
 
 def run_lead_sheet_import(spark: SparkSession, landing_root: str, warehouse: str, imported_at) -> DataFrame:
-    """Store accepted sheet lines as leads owned by the uploader; returns rejected lines with their error."""
+    """Store accepted sheet lines as leads owned by the uploader; returns rejected lines with their error.
+
+    A line that is stored already is not stored again, so a sheet may be imported twice.
+    """
+    shared_root(spark)
     imported = ingest.import_leads(Tables(spark, landing_root).lead_sheet).checkpoint(eager=True)
-    ingest.leads_from_sheet(imported, imported_at).write.mode("append").parquet(table_path(warehouse, "sheet_leads"))
+    leads = ingest.leads_from_sheet(imported, imported_at)
+    append_new(spark, leads, table_path(warehouse, "sheet_leads"), "lead_id", leads.schema)
     return imported.where(F.col("outcome") == "rejected").select("upload_id", "line_no", "error")

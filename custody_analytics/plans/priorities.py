@@ -116,4 +116,6 @@ def _versions(spark: SparkSession, documents: str) -> list[str]:
     if not fs.exists(path):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(n.split("=", 1)[1] for n in names if n.startswith("day="))
+    # A write that was stopped leaves a folder without the marker of a whole one.
+    whole = [n for n in names if n.startswith("day=") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{n}/_SUCCESS"))]
+    return sorted(n.split("=", 1)[1] for n in whole)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from custody_analytics.operators import catalog, masking, records
@@ -70,23 +71,28 @@ def masked_positions_copy(spark: SparkSession, root: str, salt: str = DEMO_SALT)
 
 
 def run_masked_copy(spark: SparkSession, root: str, dest: str, salt: str = DEMO_SALT,
-                    policies: dict | None = None) -> list[str]:
+                    policies: dict | None = None) -> dict[str, str]:
     """Write masked copies of the policy tables under ``dest``, replacing each destination wholly.
 
-    Empty or unreadable sources are skipped. Returns the names of the tables written.
+    Returns what became of each table: ``written``, or ``missing`` or ``empty`` for sources that were
+    skipped. Any other error ends the job, so that a passing fault of the storage drops no table.
     """
-    written = []
+    done = {}
     t = Tables(spark, root)
     for name, policy in (policies or masking.DEFAULT_POLICIES).items():
         try:
             src = getattr(t, name)
             if src.isEmpty():
+                done[name] = "empty"
                 continue
-        except Exception:  # an unreadable source is skipped, as documented
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            done[name] = "missing"
             continue
         masking.apply_policy(src, policy, salt).write.mode("overwrite").parquet(table_path(dest, name))
-        written.append(name)
-    return written
+        done[name] = "written"
+    return done
 
 
 def run_override_changes(spark: SparkSession, root: str, dest: str) -> DataFrame:

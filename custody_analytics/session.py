@@ -22,12 +22,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "custody-analytics",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "custody-analytics",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    The number of shuffle partitions stays as the cluster sets it unless one is given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from custody_analytics.session import shared_root
 
@@ -26,7 +27,7 @@ def write_snapshots(df: DataFrame, path: str, date_col: str) -> None:
     )
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, schema: str) -> DataFrame:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, schema: str | StructType) -> DataFrame:
     """Append the rows whose ``key`` is not yet stored (null keys in the store block nothing).
 
     Existing rows are never rewritten. Rows are checked against the store at write time, so a rerun after

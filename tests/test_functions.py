@@ -36,6 +36,7 @@ def test_accent_free_key_composed_and_decomposed(spark):
     decomposed = "Joa\u0303o Pe\u0301"
     assert one(spark, accent_free_key, composed) == "joao_pe"
     assert one(spark, accent_free_key, decomposed) == "joao_pe"
+    assert one(spark, accent_free_key, "Šimek Őry") == "simek_ory"
 
 
 def test_month_label(spark):
@@ -50,6 +51,12 @@ def test_ratio_rounds_half_up_and_guards_zero(spark):
     assert third == 33.3
 
 
+def test_ratio_takes_totals_beyond_twenty_digits(spark):
+    df = spark.sql("""SELECT * FROM VALUES (123456789012345678901234.56BD, 200000000000000000000000.00BD),
+                      (-1.00BD, 3.00BD), (-1.00BD, 8.00BD) AS t(n, d)""")
+    assert [r[0] for r in df.select(ratio(F.col("n"), F.col("d"), 100.0, 1)).collect()] == [61.7, -33.3, -12.5]
+
+
 def test_lenient_dates(spark):
     assert one(spark, lenient_date, "2026-03-25T00:00:00") == dt.date(2026, 3, 25)
     for bad in ("31/12/2026", "", None, "2026-02-30"):

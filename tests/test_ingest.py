@@ -11,7 +11,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from custody_analytics import schemas
+from custody_analytics.functions.documents import is_json_object
 from custody_analytics.operators import ingest
+from custody_analytics.plans import loads
 from tests.builders import D, table
 
 
@@ -30,7 +32,7 @@ def responses(spark, rows):
 
 def flat(spark, body, day=D(2025, 12, 1)):
     df = responses(spark, [{"account_raw": "1", "request_date": day, "body": body}])
-    return ingest.flatten_positions(ingest.accepted_position_responses(df)).collect()
+    return ingest.flatten_positions(ingest.latest_position_responses(df)).collect()
 
 
 def test_fund_without_acquisition_gives_one_zero_row_and_empty_list_none(spark):
@@ -110,6 +112,38 @@ def test_position_outcomes(spark):
                    7: ("skipped", None), 8: ("skipped", None)}
 
 
+def test_unreadable_numbers_refuse_the_document(spark):
+    def stock(**numbers):
+        return {"AccountNumber": "1", "Equities": [{"StockPositions": [{"Description": "Co", **numbers}]}]}
+
+    bodies = [stock(), stock(GrossValue=None), stock(GrossValue="12.5", IncomeTax=2), stock(GrossValue="1.234,56"),
+              stock(GrossValue=5e14), stock(GrossValue=100, IncomeTax="-"), stock(Quantity="many")]
+    df = responses(spark, [{"account_raw": str(i), "request_date": D(2025, 12, 1), "body": b} for i, b in enumerate(bodies)])
+    stored = spark.createDataFrame([], "snapshot_date date")
+    got = {r["response_id"]: (r["outcome"], r["reason"]) for r in
+           ingest.position_outcomes(df, stored, D(2025, 12, 5)).collect()}
+    assert got == {i: ("loaded", None) if i <= 3 else ("rejected", "bad_number") for i in range(1, 8)}
+    rows = ingest.flatten_positions(ingest.latest_position_responses(df)).collect()
+    assert sorted(r["net_value"] for r in rows) == [0, 0, Decimal("10.5")]
+
+
+def test_only_one_whole_json_object_is_a_document(spark):
+    cases = {'{"a": 1}': True, ' {"a": 1}\n': True, "{}": True, '{"a": 1, "a": 2}': True, '{"a": 1} trailing': False,
+             '{"a": 1}{"a": 2}': False, '{"a": 1}, {"a": 2}': False, '{"a": 1}] x': False, "{'a': 1}": False,
+             '[{"a": 1}]': False, "5": False, "null": False, "": False, '{"a": 1': False}
+    df = spark.createDataFrame(list(cases.items()), "body string, want boolean")
+    got = {r[0]: r[1] for r in df.select("body", is_json_object(F.col("body"))).collect()}
+    assert got == cases
+
+
+def test_bodies_are_parsed_once_and_stay_out_of_the_search_for_the_latest(spark, data_dir):
+    df = loads.flatten_positions(spark, str(data_dir / "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    latest = plan[plan.index("LeftSemi"):]
+    assert latest.count("body#") <= plan.count("Relation [") * 2 and "Aggregate" in latest
+
+
 def test_missing_snapshots_are_unstored_weekdays_per_account(spark):
     accounts = spark.createDataFrame([("1",), ("2",)], "account_raw string")
     stored = spark.createDataFrame([(D(2025, 12, 1),)], "snapshot_date date")

@@ -91,7 +91,10 @@ def test_export_csv_keeps_order(spark, scratch):
 def test_masked_copy_writes_joinable_tables(spark, data_dir, scratch):
     dest = str(scratch / "masked")
     written = records.run_masked_copy(spark, str(data_dir / "sf0.01"), dest)
-    assert sorted(written) == ["advisor_base", "advisor_overrides", "positions", "revenue", "suitability"]
+    tables = ["advisor_base", "advisor_overrides", "positions", "revenue", "suitability"]
+    assert written == dict.fromkeys(tables, "written")
+    none = records.run_masked_copy(spark, str(scratch / "nothing-here"), str(scratch / "masked-nothing"))
+    assert none == dict.fromkeys(tables, "missing")
     rev = scan_table(spark, dest, "revenue").select(F.col("account_id").cast("string").alias("a")).distinct()
     pos = scan_table(spark, dest, "positions").select(F.col("account_raw").alias("a")).distinct()
     assert rev.join(pos, "a").count() > 0
@@ -104,6 +107,7 @@ def test_daily_priority_documents_upsert_by_day(spark, data_dir, scratch):
     root = str(data_dir / "sf0.01")
     first = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-27 08:00:00")
     day1 = {r["doc_id"] for r in spark.read.parquet(first).collect()}
+    (scratch / "docs" / "day=2025-11-27b").mkdir()  # what a stopped write leaves behind
     second = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-28 08:00:00")
     again = priorities.run_daily_advisor_priorities(spark, root, docs, generated_at="2025-11-28 08:00:00")
     assert second == again
@@ -145,6 +149,8 @@ def test_write_jobs_rerun_to_the_same_tables(spark, data_dir, scratch):
     imported = loads.lead_sheet_import(spark, landing)
     assert leads.count() == imported.where("outcome = 'accepted'").count()
     assert bad.count() == imported.where("outcome = 'rejected'").count()
+    loads.run_lead_sheet_import(spark, landing, wh, "2025-12-02 09:00:00")
+    assert spark.read.parquet(table_path(wh, "sheet_leads")).count() == leads.count()
 
     prior = snapshot_as_of(scan_table(spark, landing, "positions"), 30).select("snapshot_date").distinct().collect()
     assert [r[0] for r in prior] == [D(2025, 10, 29)]

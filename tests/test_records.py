@@ -97,7 +97,7 @@ def test_lead_fold_equals_replay(spark):
             assert g["total_auc"] == (None if total is None else float(total))
             assert g["potential_auc"] == round(float(total or 0), 2)
             assert (g["created_at"], g["updated_at"]) == (w["created_at"], w["updated_at"])
-        assert rejected.count() >= 0
+        assert {r["seq"] for r in rejected.collect()} <= {r["seq"] for r in rows}
 
 
 def test_contacts_need_a_live_lead_and_its_owner(spark):
