@@ -23,16 +23,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: that with the smallest id, if any has one.
 
-    Of rows that repeat an id one stays; rows without an id are all kept.
+    Rows are told apart by a key of their own, so different texts under one id, or without one, all stay.
     """
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    single = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
-    return single.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    groups = simhash.near_duplicates(keyed, id_col=key).select(key, "component_id")
+    known = keyed.select(key, "doc_id").join(groups, key)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
+    first = known.groupBy("component_id").agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    others = groups.join(first, "component_id").where(F.col(key) != F.col("first.key")).select(key)
+    return keyed.join(others, key, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,9 +47,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents as the mixture of their sources asks; those without a word are dropped."""
-    copies = free_name(docs, "copies")
-    taken = mixing.mix(docs).documents.where("taken > 0").groupBy("id").agg((F.max(F.expr("taken div size"))).cast("int").alias(copies))
-    chosen = docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"])).drop(taken["id"])
+    copies, key = free_name(docs, "copies"), free_name(docs, "row_key")
+    mixed = mixing.mix(docs)
+    taken = mixed.documents.where("taken > 0").groupBy(F.col("key").alias(key)).agg(F.max(F.expr("taken div size")).cast("int").alias(copies))
+    chosen = docs.withColumn(key, mixed.key).join(taken, key)
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 

@@ -2,8 +2,8 @@
 
 Documents may belong to several sources. They are counted by membership pattern, and a minimum-cost flow
 routes the patterns' words to the sources' targets; taking a document again costs more each time, so
-nothing repeats while fresh text is left. Each pattern then selects documents by a seeded hash until it has
-given its share.
+nothing repeats while fresh text is left. Each pattern then goes through its documents in the order of a
+hash and selects every one that still fits into its share.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from custody_analytics.llm.corpus import read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
-# A pattern's documents are selected in so many steps of a hash; what is left over goes to single documents.
+# A pattern's documents are summed up in so many steps of a hash.
 STEPS = 1 << 16
-FILLINGS = 3
+# About so many documents are looked at one by one where a step does not fit.
+SINGLE = 2000
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -96,14 +97,15 @@ def route(capacity: Sequence[int], members: Sequence[Sequence[int]], quotas: Seq
 
 @dataclass
 class Mix:
-    """``documents``: id, size, pattern, taken. ``patterns``: the sources each pattern stands for.
+    """``documents``: id, key, size, pattern, taken. ``patterns``: the sources each pattern stands for.
 
-    ``sources``: each source's size and target, by name.
+    ``sources``: each source's size and target, by name. ``key``: the documents' key from the input's columns.
     """
 
     documents: DataFrame
     patterns: dict[str, list[str | None]]
     sources: dict[str | None, tuple[int, float]]
+    key: Column
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, copies: int = 2, text_col: str = "text",
@@ -112,14 +114,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
 
     Sources by name, null last, get the ``weights`` in turn and share ``share`` times the size of all
     documents. ``sources`` gives the array of a document's sources (default: the column ``source``).
-    Documents are taken whole, those with one id together. Null and empty texts have size 0. Sources and
-    patterns of sources are few: one row for each goes through the driver.
+    Documents are taken whole; rows equal in id, text and sources are one document. Null and empty texts
+    have size 0. Sources and patterns of sources are few: one row for each goes through the driver.
     """
     names = F.array("source") if sources is None else sources
+    pattern = F.to_json(F.array_sort(F.array_distinct(names)))
+    key = F.xxhash64(F.col(id_col), F.col(text_col), pattern)
     sized = stored(docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.to_json(F.array_sort(F.array_distinct(names))).alias("pattern"),
-        F.pmod(F.xxhash64(id_col), F.lit(STEPS)).alias("step")), "sizes")
+        pattern.alias("pattern"), key.alias("key")), "sizes").withColumn("step", F.pmod("key", F.lit(STEPS)))
     totals = {r.pattern: r.size for r in sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     patterns = sorted(totals)
     members = [json.loads(p) for p in patterns]
@@ -133,40 +136,52 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
     rest = [g - w * totals[p] for p, w, g in zip(patterns, whole, given, strict=True)]
     plan = spark.createDataFrame(list(zip(patterns, whole, rest, strict=True)), "pattern string, whole bigint, rest bigint")
     planned = sized.join(F.broadcast(plan), "pattern")  # one row for each pattern, built above
-    return Mix(_select(planned), dict(zip(patterns, members, strict=True)), dict(zip(known, zip(sizes, wanted, strict=True), strict=True)))
+    return Mix(_select(planned), dict(zip(patterns, members, strict=True)), dict(zip(known, zip(sizes, wanted, strict=True), strict=True)), key)
 
 
 def _select(planned: DataFrame) -> DataFrame:
     """Take every document ``whole`` times, and some once more until each pattern has given its ``rest``.
 
-    Whole steps of the hash are taken while they fit. Then the largest document that still fits is added, a
-    few times over.
+    In the order of the hash, every document that fits into what is left is added; so at the end less is
+    left than any other document has. Whole steps are added while they fit. From the first that does not,
+    some documents are looked at one by one; then whole steps follow again, of documents that still fit.
     """
-    steps = planned.where("rest > 0").groupBy("pattern", "rest", "step").agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("pattern").orderBy("step"))  # at most STEPS rows each
-    full = steps.withColumn("sum", so_far).where("sum <= rest").groupBy("pattern").agg(
-        F.max("step").alias("last"), F.max("sum").alias("sum"))
-    state = {r.pattern: (r.last, r.sum) for r in full.collect()}
-    rest = {r.pattern: r.rest for r in planned.where("rest > 0").groupBy("pattern").agg(F.first("rest").alias("rest")).collect()}
-    left = {p: r - state.get(p, (-1, 0))[1] for p, r in rest.items()}
     spark = planned.sparkSession
-    extra: dict[str, list] = {p: [] for p in rest}
-    for _ in range(FILLINGS):
-        gaps = [(p, state.get(p, (-1, 0))[0], gap, [str(i) for i in extra[p]]) for p, gap in left.items() if gap > 0]
+    gaps = {r.pattern: (r.rest, -1) for r in planned.where("rest > 0").groupBy("pattern").agg(F.first("rest").alias("rest")).collect()}
+    runs: list[tuple] = []  # pattern, steps between which documents up to a size are added, that size
+    single: list[tuple] = []
+    by_step = Window.partitionBy("pattern").orderBy("step")  # at most STEPS rows each
+    while gaps:
+        table = spark.createDataFrame([(p, *g) for p, g in gaps.items()], "pattern string, gap bigint, last bigint")
+        fitting = planned.join(F.broadcast(table), "pattern").where("step > last and size between 1 and gap")
+        steps = fitting.groupBy("pattern", "gap", "step").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        steps = steps.withColumn("sum", F.sum("size").over(by_step)).withColumn("over", F.col("sum") > F.col("gap"))
+        steps = steps.withColumn("before", F.sum(F.when(F.col("over"), F.col("rows")).otherwise(0)).over(by_step) - F.col("rows"))
+        found = steps.groupBy("pattern").agg(
+            F.coalesce(F.max(F.expr("if(over, null, sum)")), F.lit(0)).alias("sum"), F.min(F.expr("if(over, step, null)")).alias("first"),
+            F.max(F.expr(f"if(over and before < {SINGLE}, step, null)")).alias("last")).collect()
+        runs += [(r.pattern, gaps[r.pattern][1], STEPS if r.first is None else r.first, gaps[r.pattern][0]) for r in found]
+        edges = [(r.pattern, r.first, r.last, gaps[r.pattern][0] - r.sum) for r in found if r.first is not None]
+        gaps = {p: (left, last) for p, _, last, left in edges if left}
         if not gaps:
             break
-        table = spark.createDataFrame(gaps, "pattern string, last bigint, gap bigint, extra array<string>")
-        fitting = planned.join(F.broadcast(table), "pattern").where(
-            "step > last and size between 1 and gap and not array_contains(extra, string(id))")
-        best = fitting.groupBy("pattern").agg(F.max(F.struct("size", "step", "id")).alias("best")).collect()
-        for p, (size, _, doc_id) in best:
-            extra[p].append(doc_id)
-            left[p] -= size
-    rows = [(p, state.get(p, (-1, 0))[0], [str(i) for i in extra[p]]) for p in rest]
-    chosen = spark.createDataFrame(rows, "pattern string, last bigint, extra array<string>")
-    again = F.coalesce((F.col("step") <= F.col("last")) | F.expr("array_contains(extra, string(id))"), F.lit(False))
-    return planned.join(F.broadcast(chosen), "pattern", "left").select(
-        "id", "size", "pattern", (F.col("size") * (F.col("whole") + again.cast("bigint"))).alias("taken"))
+        table = spark.createDataFrame(edges, "pattern string, first bigint, last bigint, gap bigint")
+        near = planned.join(F.broadcast(table), "pattern").where("step between first and last and size between 1 and gap")
+        for p, _, key, size in sorted(near.groupBy("pattern", "step", "key").agg(F.sum("size").alias("size")).collect()):
+            left, last = gaps.get(p, (0, 0))
+            if size <= left:
+                single.append((p, key, True))
+                gaps[p] = left - size, last
+        gaps = {p: g for p, g in gaps.items() if g[0]}
+    ranges: dict[str, list] = {}
+    for p, *run in runs:
+        ranges.setdefault(p, []).append(tuple(run))
+    table = spark.createDataFrame(list(ranges.items()), "pattern string, runs array<struct<after: bigint, before: bigint, most: bigint>>")
+    chosen = spark.createDataFrame(single, "pattern string, key bigint, alone boolean")
+    in_run = F.expr("size > 0 and exists(runs, r -> step > r.after and step < r.before and size <= r.most)")
+    again = F.coalesce(in_run, F.lit(False)) | F.col("alone").isNotNull()
+    return planned.join(F.broadcast(table), "pattern", "left").join(F.broadcast(chosen), ["pattern", "key"], "left").select(
+        "id", "key", "size", "pattern", (F.col("size") * (F.col("whole") + again.cast("bigint"))).alias("taken"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -35,3 +35,15 @@ def test_stages_keep_columns_and_take_effect(spark):
     assert [r.text[-9:] for r in kept["secrets"] if r.doc_id == 7] == [" [SECRET]"]
     assert len(kept["mix"]) == len(kept["tokens"]) > 60
     assert all(r.n_tokens == len(r.ids) > 0 for r in kept["tokens"])
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(60)) for _ in range(12)]
+    rows = [(7, t, "s") for t in texts[:8]] + [(None, t, "s") for t in texts[8:]] + [(3, texts[0], "s"), (9, texts[1], "s"), (9, texts[8], "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept} == {t: 7 for t in texts[1:8]} | {t: None for t in texts[9:]} | {texts[0]: 3, texts[8]: 9}
+    mixed = corpus_pipeline.mix_sources(spark, docs.where("doc_id = 7"), "").collect()
+    assert {r.text for r in mixed} == set(texts[:8]) and len(mixed) == 12
