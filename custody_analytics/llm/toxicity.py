@@ -8,7 +8,7 @@ as toxic is set for each language, which is read from the text itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -94,7 +94,7 @@ class WordNetwork:
         return float(best @ self.output[:-1] + self.output[-1])
 
 
-def _vocabulary(documents: list[np.ndarray], labels: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(documents: Iterable[np.ndarray], labels: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes found in at least ``least`` documents, the most frequent last, and how much each speaks for toxicity."""
     seen = [np.unique(d[d > 0]) for d in documents]
     keys, place = np.unique(np.concatenate([np.empty(0, np.uint64), *seen]), return_inverse=True)
@@ -114,8 +114,7 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = 7, rate: fl
     much more often toxic texts have the word, and one filter starts by reading it.
     """
     rng = np.random.default_rng(SEED)
-    hashed = [word_hashes(t) for t in texts]
-    keys, lean = _vocabulary(hashed, labels, least)
+    keys, lean = _vocabulary((word_hashes(t) for t in texts), labels, least)
     slots = np.zeros(1 << SLOT_BITS, np.int32)
     slots[(keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = np.arange(1, len(keys) + 1)
     vectors = np.zeros((len(keys) + 1, DIMENSIONS), np.float32)
@@ -127,7 +126,7 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = 7, rate: fl
     output[0] = 1
     net = WordNetwork(slots, np.concatenate([np.zeros(1, np.uint64), keys]), vectors, filters, output)
 
-    documents = [net.rows(h) for h in hashed]
+    documents = [net.rows(word_hashes(t)) for t in texts]  # hashed again: all hashes at once take twice the memory
     weights, ends = balanced(labels), np.cumsum([FILTERS] * len(WIDTHS))
     adam = Adam((net.vectors, *net.filters, net.output), rate, epochs * -(-len(labels) // batch))
     for _ in range(epochs):
@@ -183,14 +182,14 @@ def best_limit(odds: np.ndarray, labels: np.ndarray) -> float:
 
 
 def learn(docs: DataFrame, labels: DataFrame, profiles: Profiles, label_col: str = "toxic", text_col: str = "text",
-          id_col: str = "doc_id", per_label: int = 1500, longest: int = 20_000, least: int = 30) -> ToxicityModel:
+          id_col: str = "doc_id", per_label: int = 1500, least: int = 30) -> ToxicityModel:
     """Train on about ``per_label`` documents of each label and calibrate on a further fifth of them.
 
-    Only texts of up to ``longest`` characters are learned from, so the driver holds some 60 MB at most.
+    Texts of any length are learned from, whole; the driver holds only the sample.
     Languages with fewer than ``least`` calibration texts of either label share one limit.
     """
     sample = labelled_sample(docs, labels, label_col, text_col, id_col, per_label)
-    rows = sorted(sample.where(F.length("text") <= longest).collect(), key=lambda r: (str(r.id), r.text))
+    rows = sorted(sample.where("text is not null").collect(), key=lambda r: (str(r.id), r.text))
     return fit([r.text for r in rows], np.array([r.label for r in rows], np.float64), profiles, least)
 
 

@@ -66,6 +66,20 @@ def test_labels_of_held_out_documents(spark, corpus, scratch, query, place, fold
     assert sum(found[r[0]].predicted == r[place] for r in out) / len(out) > 0.95
 
 
+def test_toxicity_learned_from_long_texts(spark):
+    rng, rows = random.Random(8), []
+    for i in range(240):  # "zorg" is an invented insult, found in long texts only
+        words = sentence(rng, "one", 5000 if i % 2 else 50)
+        if i % 4 == 1:
+            words[rng.randrange(len(words))] = "zorg"
+        rows.append((i, " ".join(words), int(i % 4 == 1)))
+    assert min(len(r[1]) for r in rows if r[2]) > 20_000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs, docs, language_id.Profiles.of([]))
+    fresh = [" ".join(sentence(rng, "one", 5000)) for _ in range(20)]
+    assert sum(model.score(t) < toxicity.THRESHOLD <= model.score(t + " zorg") for t in fresh) >= 18
+
+
 def test_models_from_no_labels_at_all():
     assert 0 <= quality.train(*[quality.np.zeros(s) for s in ((0, 517), 0, 0)]).score("text") <= 1
     nothing = language_id.Profiles.of([])
