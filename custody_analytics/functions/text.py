@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import unicodedata
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ _LETTERS = {c: unicodedata.normalize("NFD", c) for c in map(chr, [*range(0xC0, 0
 ACCENTED = "".join(c for c, parts in _LETTERS.items() if len(parts) > 1)
 UNACCENTED = "".join(_LETTERS[c][0] for c in ACCENTED)
 
+# Each letter followed by its combining marks, and the one character that stands for both.
+_COMPOSED = json.dumps({parts: c for c, parts in _LETTERS.items() if len(parts) > 1})
+
 
 def is_blank(col: Column) -> Column:
     """True when null or empty after removing surrounding white space."""
@@ -46,3 +50,13 @@ def compact_money(col: Column) -> Column:
     millions = F.concat(F.lit("R$ "), F.translate(F.format_number(col / F.lit(1_000_000), 1), ",.", ".,"), F.lit("M"))
     units = F.concat(F.lit("R$ "), F.translate(F.format_number(col, 0), ",.", ".,"))
     return F.when(col.isNull(), F.lit("—")).when(col >= 1_000_000, millions).otherwise(units)
+
+
+def person_name(col: Column) -> Column:
+    """A name as it is compared: trimmed, upper-cased, Latin accents composed into one character; ``''`` for null."""
+    name = F.upper(F.coalesce(strip_ws(col), F.lit("")))
+    composed = F.from_json(F.lit(_COMPOSED), "map<string,string>")
+    letters = F.regexp_extract_all(name, F.lit(r"(?s).[\u0300-\u036f]*"), F.lit(0))
+    joined = F.array_join(F.transform(letters, lambda c: F.when(F.length(c) > 1, F.coalesce(
+        F.try_element_at(composed, c), c)).otherwise(c)), "")
+    return F.when(name.rlike(r"[\u0300-\u036f]"), joined).otherwise(name)

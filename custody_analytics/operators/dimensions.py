@@ -96,6 +96,28 @@ def latest_profile(suitability: DataFrame) -> DataFrame:
     )
 
 
+def profile_renewals(funded: DataFrame, suitability: DataFrame, names: DataFrame, advisors: DataFrame, as_of, notice_days: int = 90) -> DataFrame:
+    """Funded accounts (``account, auc``) whose investor profile is missing, expired or due within ``notice_days``.
+
+    Only an account's newest extraction counts. Of equally new rows the latest expiry counts, and the
+    profile is that of ``latest_profile``. A profile without an expiry is missing; ``days_left`` is negative
+    once expired.
+    """
+    a = as_date(as_of)
+    dated = suitability.select(canonical_account("account_raw").alias("account"), "extracted_on", "expires_on")
+    expiry = dated.groupBy("account", "extracted_on").agg(F.max("expires_on").alias("expires_on")).groupBy("account").agg(
+        F.max_by("expires_on", "extracted_on").alias("expires_on"))
+    known = funded.join(latest_profile(suitability).drop("extracted_on"), "account", "left").join(expiry, "account", "left")
+    state = (
+        F.when(F.col("profile").isNull() | F.col("expires_on").isNull(), "missing")
+        .when(F.col("expires_on") < a, "expired")
+        .when(F.col("expires_on") <= F.date_add(a, notice_days), "due")
+    )
+    due = known.withColumn("state", state).where("state is not null")
+    return enrich_accounts(due, names, advisors).select(
+        "account", "client", "advisor", "profile", "expires_on", F.datediff("expires_on", a).alias("days_left"), "state", "auc")
+
+
 def enrich_accounts(df: DataFrame, names: DataFrame, advisors: DataFrame) -> DataFrame:
     """Add ``client`` and ``advisor`` to rows keyed by ``account``; missing values become ``''``.
 

@@ -84,3 +84,12 @@ def prior_snapshot_date(df: DataFrame, lag_days: int, date_col: str = "snapshot_
 def snapshot_as_of(df: DataFrame, lag_days: int, date_col: str = "snapshot_date") -> DataFrame:
     """Rows on the one stored date nearest below latest − ``lag_days``, for all accounts alike."""
     return df.where(F.col(date_col) == prior_snapshot_date(df, lag_days, date_col))
+
+
+def with_nearest_date(df: DataFrame, out: str, dates: DataFrame, date_col: str, which: str) -> DataFrame:
+    """Add ``out``: the greatest date of another table for which the SQL condition ``which`` holds; ``d`` names the date.
+
+    The other table's distinct dates (one for each stored day or month) travel as one array.
+    """
+    all_dates = dates.agg(F.collect_set(date_col)).scalar()
+    return df.withColumn("_dates", all_dates).withColumn(out, F.expr(f"array_max(filter(_dates, d -> {which}))")).drop("_dates")

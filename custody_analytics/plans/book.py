@@ -51,6 +51,13 @@ def auc_by_class(spark: SparkSession, root: str, as_of=None, scope: dim.Scope |
     return pos.auc_by_class(pos.account_class_auc(ctx.tables.positions, ctx.allowed))
 
 
+def profile_renewals(spark: SparkSession, root: str, as_of=None, notice_days: int = 90) -> DataFrame:
+    """Funded accounts whose investor profile is missing, expired or expires within ``notice_days``."""
+    ctx = ReportContext(spark, root, as_of)
+    funded = pos.account_auc_latest(ctx.tables.positions).where("auc > 0").select("account", "auc")
+    return dim.profile_renewals(funded, ctx.tables.suitability, ctx.names, ctx.advisors, ctx.as_of, notice_days)
+
+
 def account_holdings(spark: SparkSession, root: str, account: str | None = None, scope: dim.Scope | None = None,
                      as_of=None, dimensions: str | None = None) -> DataFrame:
     """Holdings of one account on the latest snapshot; by default the account with the largest AuC.

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from custody_analytics.functions.dates import as_date
 from custody_analytics.operators import dimensions as dim
 from custody_analytics.operators.periods import Period, filter_period, latest_date
-from custody_analytics.sources.tables import Tables
+from custody_analytics.operators.totals import TOTALS, as_positions
+from custody_analytics.sources.tables import Tables, table_path
 
 
 class ReportContext:
     """Tables under ``root`` plus the report date; dimensions are built once per plan."""
 
     def __init__(self, spark: SparkSession, root: str, as_of=None, scope: dim.Scope | None = None,
-                 dimensions: str | None = None):
+                 dimensions: str | None = None, totals: str | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
@@ -25,13 +26,22 @@ class ReportContext:
         # A folder written by ``materialise_dimensions``: read the account dimensions instead of deriving
         # them from the full revenue history and the advisor tables in every report.
         self.dimensions = dimensions
+        # A folder kept by ``refresh_account_totals``: reports that add up values per account read it.
+        self.totals = totals
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        """Values per account, day and class: all positions, or the few rows of the stored daily totals."""
+        if self.totals:
+            return as_positions(self.spark.read.schema(TOTALS).parquet(table_path(self.totals, "account_totals")))
+        return self.tables.positions
 
     @cached_property
     def as_of(self) -> Column:
         """The report date; by default the day of the latest stored snapshot."""
         if self._as_of is not None:
             return as_date(self._as_of)
-        return latest_date(self.tables.positions, "snapshot_date")
+        return latest_date(self.balances, "snapshot_date")
 
     def _stored(self, name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(f"{self.dimensions.rstrip('/')}/{name}.parquet")

@@ -12,15 +12,15 @@ from custody_analytics.session import shared_root
 from custody_analytics.sinks.writers import publish_documents
 
 
-def _batch_lists(spark: SparkSession, root: str, as_of,
-                 dimensions: str | None = None) -> tuple[ReportContext, dict[str, DataFrame]]:
+def _batch_lists(spark: SparkSession, root: str, as_of, dimensions: str | None = None,
+                 totals: str | None = None) -> tuple[ReportContext, dict[str, DataFrame]]:
     """The four batch alert lists from one shared context (dimensions built once per plan)."""
-    ctx = ReportContext(spark, root, as_of, dimensions=dimensions)
+    ctx = ReportContext(spark, root, as_of, dimensions=dimensions, totals=totals)
     t = ctx.tables
-    positions = t.positions
+    positions = ctx.balances
     return ctx, {
         "cash": al.idle_cash(positions, ctx.names, ctx.advisors, n=None),
-        "maturity": al.upcoming_maturities(positions, ctx.names, ctx.advisors, ctx.as_of, 30, None, by_subclass=False),
+        "maturity": al.upcoming_maturities(t.positions, ctx.names, ctx.advisors, ctx.as_of, 30, None, by_subclass=False),
         "dormancy": al.dormant_accounts(t.revenue, positions, ctx.names, ctx.advisors, ctx.as_of, 30, None,
                                         never_billed_from=al.BATCH_DORMANCY_ORIGIN),
         "drop": al.auc_drops(positions, ctx.names, ctx.advisors, 60, None),
@@ -28,8 +28,8 @@ def _batch_lists(spark: SparkSession, root: str, as_of,
 
 
 def _rules(spark: SparkSession, root: str, as_of, include_today: bool = True,
-           dimensions: str | None = None) -> tuple[ReportContext, list[DataFrame]]:
-    ctx, lists = _batch_lists(spark, root, as_of, dimensions)
+           dimensions: str | None = None, totals: str | None = None) -> tuple[ReportContext, list[DataFrame]]:
+    ctx, lists = _batch_lists(spark, root, as_of, dimensions, totals)
     return ctx, [
         pr.cash_priorities(lists["cash"]),
         pr.maturity_priorities(lists["maturity"], ctx.as_of, include_today),
@@ -69,16 +69,17 @@ def office_priorities(spark: SparkSession, root: str, as_of=None, n: int = 15) -
 
 
 def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generated_at=None,
-                             with_texts: bool = False, dimensions: str | None = None) -> DataFrame:
+                             with_texts: bool = False, dimensions: str | None = None, totals: str | None = None) -> DataFrame:
     """The documents of one daily run: one per advisor with items, plus the office document.
 
     ``generated_at`` defaults to 08:00 UTC of the report date, the scheduled run time. ``with_texts``
-    adds each item's title and description.
+    adds each item's title and description. With a folder of stored daily ``totals`` all detectors but the
+    maturities read it instead of holdings.
     """
     # The ranked items feed both the advisor documents and the office list: materialise them once, in one
     # job, in the shared checkpoint folder so the four detectors run once and survive executor loss.
     shared_root(spark)
-    ctx, rules = _rules(spark, root, as_of, dimensions=dimensions)
+    ctx, rules = _rules(spark, root, as_of, dimensions=dimensions, totals=totals)
     items = pr.advisor_priorities(*rules).checkpoint(eager=True)
     office = pr.office_priorities(items)
     ts = generated_at
@@ -89,7 +90,7 @@ def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generat
 
 
 def run_daily_advisor_priorities(spark: SparkSession, root: str, documents: str, as_of=None, generated_at=None,
-                                 full_refresh: bool = False, with_texts: bool = True) -> str:
+                                 full_refresh: bool = False, with_texts: bool = True, totals: str | None = None) -> str:
     """Publish the day's priority documents as a new version under ``documents``; returns its folder.
 
     Documents are upserted by ``doc_id`` over the newest earlier version: an advisor without items today
@@ -97,7 +98,7 @@ def run_daily_advisor_priorities(spark: SparkSession, root: str, documents: str,
     the run's report date, so one run per day is kept and a rerun of the same day rewrites the same
     version from the same previous one.
     """
-    today = daily_advisor_priorities(spark, root, as_of, generated_at, with_texts)
+    today = daily_advisor_priorities(spark, root, as_of, generated_at, with_texts, totals=totals)
     day = today.select(F.date_format("generated_at", "yyyy-MM-dd")).first()[0]
     previous = None
     earlier = [v for v in _versions(spark, documents) if v < day]

@@ -10,7 +10,7 @@ import pytest
 from tests.compare import duckdb_rows, multiset
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "custody_analytics" / "plans" / "sql"
-PLAN_MODULES = ["book", "revenue", "history", "alerts", "priorities", "loads", "records", "events"]
+PLAN_MODULES = ["attribution", "book", "holdings", "totals", "revenue", "history", "alerts", "priorities", "loads", "records", "events"]
 
 
 def plan_function(name: str):
