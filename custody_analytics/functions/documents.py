@@ -22,6 +22,20 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(json_document(text, "`` string").isNotNull(), F.lit(False))
 
 
+def is_json_array(text: Column) -> Column:
+    """True when the text is one well-formed JSON array and nothing else."""
+    holder = F.concat(F.lit('{"document": '), text, F.lit(', "end": 1}'))
+    read = F.from_json(holder, "document array<string>, end int", {"allowSingleQuotes": "false"})
+    return F.coalesce((read["end"] == 1) & read["document"].isNotNull(), F.lit(False))
+
+
+def json_value(text: Column) -> Column:
+    """The text read as one JSON value of any kind; null if it is not one or if more follows."""
+    holder = F.concat(F.lit('{"document": '), text, F.lit(', "end": 1}'))
+    read = F.from_json(holder, "document variant, end int", {"allowSingleQuotes": "false"})
+    return F.when(read["end"] == 1, read["document"])
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters and projections read instead of computing it again.
 

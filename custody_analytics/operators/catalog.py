@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import lenient_date
 from custody_analytics.functions.keys import strip_ws
+from custody_analytics.operators.records import is_privileged
 
 COMMITTEE_FIELDS = "list_name string, item string"
 MANUAL_PRODUCT_FIELDS = (
@@ -32,14 +33,16 @@ def committee_picks(changes: DataFrame) -> DataFrame:
 
 
 def manual_product_catalog(changes: DataFrame) -> DataFrame:
-    """Manually registered products that were created and not deleted afterwards, with cleaned fields."""
-    rows = changes.where(F.col("entity") == "manual_product")
-    per = rows.groupBy("record_key").agg(
-        F.min(F.when(F.col("op") == "create", F.col("seq"))).alias("_create"),
-        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("_delete"),
-    )
-    live = per.where(F.col("_create").isNotNull() & (F.col("_delete").isNull() | (F.col("_delete") < F.col("_create"))))
-    first = rows.join(live.select("record_key", F.col("_create").alias("seq")), ["record_key", "seq"])
+    """Manually registered products that are live, with cleaned fields.
+
+    Only changes by admins and the back office count. A product lives from its first ``create`` after its
+    last ``delete``, which also sets its fields; a later ``create`` changes nothing.
+    """
+    rows = changes.where((F.col("entity") == "manual_product") & is_privileged())
+    deleted = rows.where("op = 'delete'").groupBy("record_key").agg(F.max("seq").alias("_deleted"))
+    creates = rows.where("op = 'create'").join(deleted, "record_key", "left").where("_deleted is null or seq > _deleted")
+    live = creates.groupBy("record_key").agg(F.min("seq").alias("seq"))
+    first = rows.join(live, ["record_key", "seq"])
     f = F.from_json(F.col("fields"), MANUAL_PRODUCT_FIELDS)
     minimum = F.regexp_replace(f["minimum"], ",", ".").try_cast("decimal(20,6)")
     term = strip_ws(f["term_months"])

@@ -15,18 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import as_date, lenient_date
-from custody_analytics.functions.documents import is_json_object, json_document, with_computed
+from custody_analytics.functions.documents import is_json_array, is_json_object, json_document, with_computed
 from custody_analytics.functions.keys import canonical_account, strip_ws
 from custody_analytics.functions.text import blank_to_null
 
 # ── Validation ──────────────────────────────────────────────────────────────
 
 
-def is_json_array(body: Column) -> Column:
-    """True when the text is a well-formed JSON array."""
-    return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
-
-
 def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
     """Flag ``is_latest``: the greatest ``response_id`` per key (a retry supersedes earlier attempts).
 
@@ -281,7 +276,9 @@ def read_positions(responses: DataFrame) -> DataFrame:
     read = with_computed(read, "holdings", position_rows(doc))
 
     def unreadable(row: Column) -> Column:
-        return reduce(or_, [row[c].isNotNull() & row[c].try_cast(kind).isNull() for c, kind in _NUMBERS.items()])
+        # A number too large for a double casts to infinity, not to null.
+        read = {c: F.abs(row[c].try_cast(kind)) for c, kind in _NUMBERS.items()}
+        return reduce(or_, [row[c].isNotNull() & ~F.coalesce(n < float("inf"), F.lit(False)) for c, n in read.items()])
 
     number = doc["AccountNumber"]
     reason = (

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custody_analytics.functions.dates import as_date
+from custody_analytics.functions.documents import with_computed
 
 _MONTHS = {"3m": 3, "6m": 6, "12m": 12}
 
@@ -92,4 +93,4 @@ def with_nearest_date(df: DataFrame, out: str, dates: DataFrame, date_col: str,
     The other table's distinct dates (one for each stored day or month) travel as one array.
     """
     all_dates = dates.agg(F.collect_set(date_col)).scalar()
-    return df.withColumn("_dates", all_dates).withColumn(out, F.expr(f"array_max(filter(_dates, d -> {which}))")).drop("_dates")
+    return with_computed(df.withColumn("_dates", all_dates), out, F.expr(f"array_max(filter(_dates, d -> {which}))")).drop("_dates")

@@ -125,16 +125,15 @@ def apply_lead_changes(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[Data
     out = leads.select(
         F.col("record_key").alias("lead_id"), "owner_uid", "name", "status", "ranking", "temperature", "notes",
         total.alias("total_auc"), custody.alias("custody_auc"),
-        F.round(F.coalesce(total, F.lit(0.0)) - F.coalesce(custody, F.lit(0.0)), 2).alias("potential_auc"),
+        (F.coalesce(total, F.lit(0.0)) - F.coalesce(custody, F.lit(0.0))).alias("potential_auc"),
         "created_at", "updated_at",
     )
     rejected = c.where(~F.col("accepted")).select("seq", "record_key", "op", "actor_uid", "reason")
     return out, rejected
 
 
-def contact_rollup(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rollup, rejected, history): per live lead its accepted contacts, last contact written and next
-    follow-up; the refused contacts; and each live lead's accepted contacts, newest contact date first.
+def contact_changes(changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Every logged contact with ``accepted`` and ``live_at``, and ``_deleted`` for leads that were deleted later.
 
     A contact is accepted when, at its position in the log, its lead exists, is not deleted and the
     contact's author owns the lead or is privileged.
@@ -157,7 +156,14 @@ def contact_rollup(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFram
     live_at = F.col("_created").isNotNull() & (F.col("seq") > F.col("_created")) & (
         F.col("_deleted").isNull() | (F.col("seq") < F.col("_deleted")))
     allowed = is_privileged() | (F.col("actor_uid") == F.col("owner_at"))
-    cts = cts.withColumn("accepted", F.coalesce(live_at & allowed, F.lit(False)))
+    return cts.withColumn("live_at", F.coalesce(live_at, F.lit(False))).withColumn("accepted", F.coalesce(live_at & allowed, F.lit(False)))
+
+
+def contact_rollup(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rollup, rejected, history): per live lead its accepted contacts, last contact written and next
+    follow-up; the refused contacts; and each live lead's accepted contacts, newest contact date first.
+    """
+    cts = contact_changes(changes, chunk)
     follow = F.when(F.col("next_follow_up") != "", F.col("next_follow_up"))
     live = cts.where(F.col("accepted") & F.col("_deleted").isNull())
     rollup = (
@@ -173,7 +179,7 @@ def contact_rollup(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFram
     )
     rejected = cts.where(~F.col("accepted")).select(
         "seq", F.col("_contact").alias("contact_id"), "lead_id",
-        F.when(~F.coalesce(live_at, F.lit(False)), "no_live_lead").otherwise("not_owner").alias("reason"))
+        F.when(~F.col("live_at"), "no_live_lead").otherwise("not_owner").alias("reason"))
     history = live.select(
         "lead_id", F.col("_contact").alias("contact_id"), "seq", lenient_date(F.col("contact_date")).alias("contact_date"),
         lenient_date(F.col("next_follow_up")).alias("next_follow_up"), F.col("actor_uid").alias("author"),
@@ -181,6 +187,30 @@ def contact_rollup(changes: DataFrame, chunk: int = SEQ_CHUNK) -> tuple[DataFram
     return rollup, rejected, history
 
 
+def accepted_contacts(changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Accepted contacts of all leads, as they are stored."""
+    return contact_changes(changes, chunk).where("accepted").select(
+        F.col("_contact").alias("contact_id"), "lead_id", "seq", lenient_date(F.col("contact_date")).alias("contact_date"),
+        lenient_date(F.col("next_follow_up")).alias("next_follow_up"), F.col("actor_uid").alias("author"))
+
+
+def refused_changes(changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Every refused change of leads, contacts and approvals, with the first reason that applies.
+
+    ``exists``: the record was created before, even if it was deleted since. ``not_found``: the record, or
+    the contact's lead, was not created yet or is deleted. ``forbidden``: the author neither owns the record
+    nor is privileged.
+    """
+    columns = ["seq", "entity", "op", "record_key", "actor_uid"]
+    reasons = F.when(F.col("op") == "create", "exists").when(F.col("reason") == "not_owner", "forbidden").otherwise("not_found")
+    owned = [owned_changes(changes.where(F.col("entity") == entity), owner_field, chunk).where("not accepted").select(*columns, reasons.alias("reason"))
+             for entity, owner_field in (("lead", "owner_uid"), ("approval", None))]
+    contacts = contact_changes(changes, chunk).where("not accepted").select(
+        "seq", F.lit("contact").alias("entity"), F.lit("create").alias("op"), F.col("_contact").alias("record_key"), "actor_uid",
+        F.when(F.col("live_at"), "forbidden").otherwise("not_found").alias("reason"))
+    return owned[0].unionByName(owned[1]).unionByName(contacts)
+
+
 def ticket_status(changes: DataFrame) -> DataFrame:
     """Valid tickets with their latest status set by a privileged user (``Aberto`` until then)."""
     t = changes.where(F.col("entity") == "ticket")

@@ -9,6 +9,7 @@ from custody_analytics.operators import priorities as pr
 from custody_analytics.operators import alerts as al
 from custody_analytics.plans.context import ReportContext
 from custody_analytics.session import shared_root
+from custody_analytics.sinks.versions import whole_folders
 from custody_analytics.sinks.writers import publish_documents
 
 
@@ -101,22 +102,10 @@ def run_daily_advisor_priorities(spark: SparkSession, root: str, documents: str,
     today = daily_advisor_priorities(spark, root, as_of, generated_at, with_texts, totals=totals)
     day = today.select(F.date_format("generated_at", "yyyy-MM-dd")).first()[0]
     previous = None
-    earlier = [v for v in _versions(spark, documents) if v < day]
+    earlier = [v for v in whole_folders(spark, documents, "day") if v < day]
     if earlier and not full_refresh:
         previous = spark.read.parquet(f"{documents}/day={earlier[-1]}")
     published = publish_documents(today, previous, full_refresh)
     target = f"{documents}/day={day}"
     published.write.mode("overwrite").parquet(target)
     return target
-
-
-def _versions(spark: SparkSession, documents: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(documents)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    # A write that was stopped leaves a folder without the marker of a whole one.
-    whole = [n for n in names if n.startswith("day=") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{n}/_SUCCESS"))]
-    return sorted(n.split("=", 1)[1] for n in whole)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custody_analytics.operators import catalog, masking, records
 from custody_analytics.operators.dimensions import Scope, scope_records
 from custody_analytics.operators import exports as catalog_exports
+from custody_analytics.session import fresh_dir
+from custody_analytics.sinks.versions import publish, read_published
 from custody_analytics.sinks.writers import export_csv
 from custody_analytics.sources.tables import Tables, table_path
 
@@ -103,6 +106,29 @@ def run_override_changes(spark: SparkSession, root: str, dest: str) -> DataFrame
     return rejected
 
 
+def run_record_changes(spark: SparkSession, root: str, dest: str) -> None:
+    """Store live leads, accepted contacts, live approvals and refused changes as one version under ``dest``.
+
+    The version is named by the last change of the log. All four tables become visible together, so a stopped
+    run leaves the earlier version readable, and a rerun of the same log ends in the same tables.
+    """
+    log = Tables(spark, root).change_log
+    last = log.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    publish(spark, {
+        "leads": records.apply_lead_changes(log)[0],
+        "contacts": records.accepted_contacts(log),
+        "approvals": records.approval_register(log)[0],
+        "refused": records.refused_changes(log),
+    }, dest, f"{last:020d}")
+
+
+def record_change_load(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Store the logged edits of leads, contacts and approvals; returns the refused ones with their reason."""
+    dest = dest or fresh_dir(spark, "records")
+    run_record_changes(spark, root, dest)
+    return read_published(spark, dest, "refused")
+
+
 def override_export(spark: SparkSession, root: str) -> DataFrame:
     """All overrides as a dated back-office list, newest start first (``dd/MM/yyyy`` dates)."""
     return catalog_exports.override_list(Tables(spark, root).advisor_overrides, style="export")

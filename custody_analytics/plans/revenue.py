@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from custody_analytics.functions.keys import strip_ws
 from custody_analytics.operators import dimensions as dim
 from custody_analytics.operators import revenue as rv
 from custody_analytics.plans.context import ReportContext
@@ -24,6 +26,19 @@ def revenue_by_month(spark: SparkSession, root: str, period="12m", as_of=None, s
     return rv.revenue_by_month(_lines(spark, root, period, as_of, scope))
 
 
+def advisor_revenue_by_month(spark: SparkSession, root: str, advisor: str | None, period="12m", as_of=None) -> DataFrame:
+    """Monthly series of one advisor's own revenue lines; a missing or blank name is an error, not all advisors."""
+    return revenue_by_month(spark, root, period, as_of, dim.Scope("assessor", advisor))
+
+
+def revenue_by_month_scoped(spark: SparkSession, root: str, period="12m", as_of=None) -> DataFrame:
+    """Monthly series of the advisor with the most revenue lines of all time."""
+    name = F.upper(strip_ws(F.col("advisor"))).alias("name")
+    lines = ReportContext(spark, root).tables.revenue.groupBy(name).count().where("name <> ''")
+    busiest = lines.orderBy(F.desc("count"), "name").first()
+    return advisor_revenue_by_month(spark, root, busiest["name"] if busiest else None, period, as_of)
+
+
 def revenue_by_advisor(spark: SparkSession, root: str, period="12m", as_of=None, scope=None) -> DataFrame:
     """Commission and payout per advisor as written on the lines, largest payout first."""
     return rv.revenue_by_advisor(_lines(spark, root, period, as_of, scope))

@@ -1,8 +1,8 @@
--- Manually registered products created and not deleted afterwards, with cleaned fields.
-WITH m AS (SELECT * FROM change_log WHERE entity = 'manual_product'),
-k AS (SELECT record_key, min(CASE WHEN op = 'create' THEN seq END) AS c, max(CASE WHEN op = 'delete' THEN seq END) AS d
-      FROM m GROUP BY record_key),
-live AS (SELECT m.* FROM m JOIN k ON k.record_key = m.record_key AND m.seq = k.c WHERE k.d IS NULL OR k.d < k.c)
+-- Manually registered products with a privileged creation after their last deletion, with cleaned fields.
+WITH m AS (SELECT * FROM change_log WHERE entity = 'manual_product' AND actor_role IN ('admin', 'backoffice')),
+d AS (SELECT record_key, max(seq) AS d FROM m WHERE op = 'delete' GROUP BY record_key),
+live AS (SELECT arg_min(m, m.seq) AS r FROM m LEFT JOIN d ON d.record_key = m.record_key
+         WHERE m.op = 'create' AND (d.d IS NULL OR m.seq > d.d) GROUP BY m.record_key)
 SELECT record_key AS product_id, nullif(json_extract_string(fields, '$.name'), '') AS name, nullif(json_extract_string(fields, '$.kind'), '') AS kind, nullif(json_extract_string(fields, '$.issuer'), '') AS issuer,
        nullif(json_extract_string(fields, '$.yield_text'), '') AS yield_text, nullif(json_extract_string(fields, '$.rate_index'), '') AS rate_index,
        TRY_CAST(replace(json_extract_string(fields, '$.minimum'), ',', '.') AS DECIMAL(20,6)) AS minimum,
@@ -12,4 +12,4 @@ SELECT record_key AS product_id, nullif(json_extract_string(fields, '$.name'), '
        (CASE WHEN regexp_matches(substr(json_extract_string(fields, '$.maturity_date'), 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(substr(json_extract_string(fields, '$.maturity_date'), 1, 10) AS DATE) END) AS maturity_date,
        nullif(json_extract_string(fields, '$.risk'), '') AS risk, nullif(json_extract_string(fields, '$.description'), '') AS description, nullif(json_extract_string(fields, '$.link'), '') AS link,
        actor_uid AS created_by, changed_at AS created_at
-FROM live ORDER BY product_id
+FROM (SELECT unnest(r) FROM live) ORDER BY product_id

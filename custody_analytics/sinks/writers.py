@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,8 +37,8 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, schema
     try:
         stored = spark.read.schema(schema).parquet(path).where(F.col(key).isNotNull()).select(key)
         fresh = rows.join(stored, key, "left_anti")
-    except Exception as err:  # a missing store is created by the first append
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:  # a missing store is created by the first append
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         fresh = rows
     shared_root(spark)

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from custody_analytics import schemas
-from custody_analytics.functions.documents import is_json_object
+from custody_analytics.functions.documents import is_json_array, is_json_object
 from custody_analytics.operators import ingest
 from custody_analytics.plans import loads
 from tests.builders import D, table
@@ -242,3 +242,15 @@ def test_labels_print_plain_numbers(spark):
                                                "AveragePrice": {"Price": 12}}]}]}
     labels = sorted(r["extra_info"] for r in flat(spark, body))
     assert labels == ["CostBasis: 15707753.25 | Código: ", "Strike: 0.0001 | Ref: X | PM: 12"]
+
+
+def test_only_one_whole_json_array_is_a_portfolio_list(spark):
+    cases = {"[]": True, ' [1, {"a": 2}]\n': True, "[1] trailing": False, "[1], [2]": False, '{"a": []}': False, "[1": False, "null": False, "": False}
+    df = spark.createDataFrame([(c,) for c in cases], "body string")
+    assert {r[0]: r[1] for r in df.select("body", is_json_array(F.col("body"))).collect()} == cases
+
+
+def test_numbers_beyond_their_column_refuse_the_document(spark):
+    bodies = [f'{{"AccountNumber": "1", "FixedIncome": [{{"Quantity": {n}, "GrossValue": 1}}]}}' for n in ("1e300", "1e400", "-1e400", '"Infinity"')]
+    rows = responses(spark, [{"response_id": i, "account_raw": str(i), "body": b} for i, b in enumerate(bodies)])
+    assert [r.reason for r in ingest.read_positions(rows).orderBy("response_id").collect()] == [None, "bad_number", "bad_number", "bad_number"]

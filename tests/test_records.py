@@ -201,3 +201,75 @@ def test_committee_and_manual_products(spark):
     got = {r["product_id"]: (r["minimum"], r["term_months"], r["yield_text"], r["maturity_date"])
            for r in catalog.manual_product_catalog(df).collect()}
     assert got == {"m1": (Decimal("2500.5"), 36, None, D(2026, 1, 1)), "m2": (None, None, None, None)}
+
+
+def test_manual_products_follow_privileged_changes_only(spark):
+    def change(op, key, role, name):
+        return {"entity": "manual_product", "op": op, "record_key": key, "actor_uid": name, "actor_role": role, "fields": {"name": name}}
+
+    rows = [change("create", "m1", "assessor", "A"), change("create", "m1", "backoffice", "B"), change("create", "m1", "admin", "later"),
+            change("create", "m2", "assessor", "C"), change("create", "m3", "admin", "old"), change("delete", "m3", "admin", ""),
+            change("create", "m3", "admin", "D"), change("delete", "m3", "assessor", ""), change("create", "m4", "admin", "E"),
+            change("delete", "m4", "backoffice", "")]
+    assert {r.product_id: r["name"] for r in catalog.manual_product_catalog(log(spark, rows)).collect()} == {"m1": "B", "m3": "D"}
+
+
+def test_refused_changes_are_listed_with_their_reason(spark):
+    def change(entity, op, key, who, role="assessor", **fields):
+        return {"entity": entity, "op": op, "record_key": key, "actor_uid": who, "actor_role": role, "fields": fields}
+
+    steps = [
+        (change("lead", "update", "l1", "u1", name="early"), "not_found"),
+        (change("lead", "create", "l1", "u1"), None),
+        (change("lead", "create", "l1", "u1"), "exists"),
+        (change("contact", "create", "c1", "u2", lead_id="l1"), "forbidden"),
+        (change("lead", "update", "l1", "u1", owner_uid="u2"), None),  # the owner stays
+        (change("contact", "create", "c2", "u1", lead_id="l1"), None),
+        (change("lead", "update", "l1", "u9", "admin", owner_uid="u2"), None),
+        (change("lead", "update", "l1", "u1", name="x"), "forbidden"),
+        (change("contact", "create", "c3", "u2", lead_id="l1"), None),
+        (change("lead", "delete", "l1", "u2"), None),
+        (change("lead", "create", "l1", "u2"), "exists"),
+        (change("lead", "update", "l1", "u2"), "not_found"),
+        (change("contact", "create", "c4", "u2", lead_id="l1"), "not_found"),
+        (change("contact", "create", "c5", "u2"), "not_found"),
+        (change("approval", "create", "l1", "u1"), None),
+        (change("approval", "attach_reply", "l1", "u2"), "forbidden"),
+        (change("approval", "delete", "none", "u2", "admin"), "not_found"),
+    ]
+    df = log(spark, [c for c, _ in steps])
+    want = {i + 1: (c["entity"], c["op"], c["record_key"], c["actor_uid"], reason) for i, (c, reason) in enumerate(steps) if reason}
+    for chunk in (1, 1_000_000):
+        assert {r.seq: tuple(r)[1:] for r in records.refused_changes(df, chunk).collect()} == want
+    assert sorted(r.contact_id for r in records.accepted_contacts(df).collect()) == ["c2", "c3"]
+
+
+def test_record_tables_are_published_together(spark, data_dir, scratch, monkeypatch):
+    from custody_analytics.plans import records as plans
+    from custody_analytics.sinks.versions import read_published
+    from tests.compare import multiset
+
+    root, dest, tables = str(scratch / "office"), str(scratch / "records"), ("leads", "contacts", "approvals", "refused")
+    changes = spark.read.parquet(str(data_dir / "sf0.01" / "change_log.parquet")).where("entity in ('lead', 'contact', 'approval')")
+    middle = changes.selectExpr("percentile(seq, 0.5)").first()[0]
+    changes.where(changes.seq <= middle).write.parquet(f"{root}/change_log.parquet")
+
+    def stored():
+        return {t: multiset(read_published(spark, dest, t).collect()) for t in tables}
+
+    plans.run_record_changes(spark, root, dest)
+    before = stored()
+    changes.where(changes.seq > middle).write.mode("append").parquet(f"{root}/change_log.parquet")
+    with monkeypatch.context() as m:  # the run stops after some of its tables
+        m.setattr(records, "refused_changes", lambda log: log.selectExpr("raise_error('stopped') AS seq"))
+        try:
+            plans.run_record_changes(spark, root, dest)
+            raise AssertionError("the run should stop")
+        except Exception as err:
+            assert "stopped" in str(err)
+    assert stored() == before
+    plans.run_record_changes(spark, root, dest)
+    after = stored()
+    assert after != before and after["leads"] == multiset(records.apply_lead_changes(changes)[0].collect())
+    plans.run_record_changes(spark, root, dest)
+    assert stored() == after
