@@ -34,14 +34,12 @@ def latest_response(responses: DataFrame, keys: list[str]) -> DataFrame:
     return joined.withColumn("is_latest", F.col("response_id") == F.col("_top")).drop("_top")
 
 
-def position_outcomes(responses: DataFrame, stored_days: DataFrame, as_of) -> DataFrame:
-    """Outcome of every landed position response for a load on ``as_of``.
+def response_states(responses: DataFrame, stored_days: DataFrame, as_of) -> DataFrame:
+    """``response_id, account, request_date, state, failed`` of landed position responses, without reading bodies.
 
-    ``skipped`` when the day is already stored, a weekend or after ``as_of``; otherwise ``superseded``
-    unless it is the latest response of its account and day; the latest is ``rejected`` (reason
-    ``status``, ``invalid_json``, ``no_account`` or ``bad_number``) or ``loaded``. ``stored_days`` has one
-    column ``snapshot_date`` with distinct stored days. Only bodies that may load are read, after the
-    latest responses are known.
+    ``state`` is ``skipped`` when the day is already stored, a weekend or after ``as_of``, and otherwise
+    ``superseded`` unless it is the latest response of its account and day. ``failed`` is ``status`` unless
+    that is 200. ``stored_days`` has one column ``snapshot_date`` with distinct stored days.
     """
     a = as_date(as_of)
     stored = stored_days.select(F.col("snapshot_date").alias("request_date"), F.lit(True).alias("_stored"))
@@ -55,16 +53,34 @@ def position_outcomes(responses: DataFrame, stored_days: DataFrame, as_of) -> Da
                "left").select(r["*"], top["_top"])
     state = F.when(F.col("_skip"), "skipped").when(F.col("response_id") != F.col("_top"), "superseded")
     failed = F.when(F.col("status") != 200, "status")
-    r = r.select("response_id", "account", "request_date", state.alias("_state"), failed.alias("_failed"))
-    open_ = r.where(F.col("_state").isNull() & F.col("_failed").isNull()).select("response_id")
-    read = read_positions(responses.join(open_, "response_id", "left_semi"))
+    return r.select("response_id", "account", "request_date", state.alias("state"), failed.alias("failed"))
+
+
+def read_open_responses(responses: DataFrame, states: DataFrame) -> DataFrame:
+    """The bodies that may load, read by ``read_positions``."""
+    open_ = states.where("state is null and failed is null").select("response_id")
+    return read_positions(responses.join(open_, "response_id", "left_semi"))
+
+
+def outcomes_of(states: DataFrame, read: DataFrame) -> DataFrame:
+    """``response_id, account, request_date, outcome, reason``: the states completed by what was read."""
     refused = read.where("reason is not null").groupBy("response_id").agg(F.min("reason").alias("_why"))
-    reason = F.when(F.col("_state").isNull(), F.coalesce("_failed", "_why"))
-    outcome = F.coalesce(F.col("_state"), F.when(reason.isNotNull(), "rejected").otherwise("loaded"))
-    return r.join(refused, "response_id", "left").select(
+    reason = F.when(F.col("state").isNull(), F.coalesce("failed", "_why"))
+    outcome = F.coalesce("state", F.when(reason.isNotNull(), "rejected").otherwise("loaded"))
+    return states.join(refused, "response_id", "left").select(
         "response_id", "account", "request_date", outcome.alias("outcome"), reason.alias("reason"))
 
 
+def position_outcomes(responses: DataFrame, stored_days: DataFrame, as_of) -> DataFrame:
+    """Outcome of every landed position response for a load on ``as_of``.
+
+    A latest response that is not skipped is ``rejected`` (reason ``status``, ``invalid_json``, ``no_account``
+    or ``bad_number``) or ``loaded``. Only bodies that may load are read.
+    """
+    states = response_states(responses, stored_days, as_of)
+    return outcomes_of(states, read_open_responses(responses, states))
+
+
 def latest_position_responses(responses: DataFrame) -> DataFrame:
     """The latest response per account and day, where its status is 200; bodies are fetched for those only."""
     narrow = responses.select("response_id", "request_date", "status",
@@ -295,7 +311,12 @@ def flatten_positions(responses: DataFrame) -> DataFrame:
     Refused bodies give no rows. Numbers that are absent read as 0 where the branch lists them; tax, IOF
     and net value are never null. Maturities keep their first ten characters and invalid ones become null.
     """
-    rows = read_positions(responses).where("reason is null").select(
+    return stored_rows(read_positions(responses))
+
+
+def stored_rows(read: DataFrame) -> DataFrame:
+    """The ``positions`` rows of bodies read by ``read_positions``."""
+    rows = read.where("reason is null").select(
         F.col("account_number").alias("account_raw"), F.col("request_date").alias("snapshot_date"),
         F.inline("holdings"),
     )

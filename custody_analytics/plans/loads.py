@@ -15,7 +15,7 @@ from custody_analytics.functions.dates import as_date
 from custody_analytics.functions.keys import canonical_account, strip_ws
 from custody_analytics.operators import ingest, masking
 from custody_analytics.operators.periods import latest_date, latest_snapshot
-from custody_analytics.session import shared_root
+from custody_analytics.session import fresh_dir, shared_root
 from custody_analytics.sinks.writers import append_new, write_snapshots
 from custody_analytics.sources.landing import landing_manifest as _manifest
 from custody_analytics.sources.tables import Tables, scan_table, table_path
@@ -146,13 +146,17 @@ def run_daily_position_load(spark: SparkSession, landing_root: str, warehouse: s
     stored = Tables(spark, warehouse)
     responses = _responses(landing, "positions")
     shared_root(spark)
-    outcomes = ingest.position_outcomes(responses, _stored_days(stored.positions),
-                                        _load_day(landing, as_of)).checkpoint(eager=True)
+    states = ingest.response_states(responses, _stored_days(stored.positions), _load_day(landing, as_of)).checkpoint(eager=True)
+    # Every body is parsed once: what was read gives the outcomes and the rows.
+    read = ingest.read_open_responses(responses, states)
+    path = fresh_dir(spark, "read-responses")
+    read.write.parquet(path)
+    read = spark.read.schema(read.schema).parquet(path)
+    outcomes = ingest.outcomes_of(states, read)
     rejects = outcomes.where(F.col("outcome") == "rejected").select("response_id", "account", "request_date",
                                                                      "reason")
     write_snapshots(rejects, table_path(warehouse, "position_rejects"), "request_date")
-    wanted = outcomes.where(F.col("outcome") == "loaded").select("response_id")
-    loaded = ingest.flatten_positions(responses.join(wanted, "response_id", "left_semi"))
+    loaded = ingest.stored_rows(read)
     if mask_salt is not None:
         loaded = masking.apply_policy(loaded, masking.DEFAULT_POLICIES["positions"], mask_salt)
     write_snapshots(loaded, table_path(warehouse, "positions"), "snapshot_date")

@@ -81,6 +81,8 @@ def daily_advisor_priorities(spark: SparkSession, root: str, as_of=None, generat
     # job, in the shared checkpoint folder so the four detectors run once and survive executor loss.
     shared_root(spark)
     ctx, rules = _rules(spark, root, as_of, dimensions=dimensions, totals=totals)
+    if with_texts:  # texts need the rules' own rows, too
+        rules = [rule.checkpoint(eager=True) for rule in rules]
     items = pr.advisor_priorities(*rules).checkpoint(eager=True)
     office = pr.office_priorities(items)
     ts = generated_at

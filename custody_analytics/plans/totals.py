@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from custody_analytics.functions.dates import as_date
 from custody_analytics.operators import totals as tot
 from custody_analytics.session import fresh_dir
+from custody_analytics.sinks.versions import whole_folders
 from custody_analytics.sinks.writers import write_snapshots
 from custody_analytics.sources.tables import Tables, table_path
 
@@ -31,6 +32,15 @@ def refresh_account_totals(spark: SparkSession, positions: DataFrame, dest: str,
     tot.last_seen(totals).write.mode("overwrite").parquet(table_path(dest, "account_last_seen"))
 
 
+def stale_days(spark: SparkSession, positions: DataFrame, dest: str) -> list | None:
+    """Stored days whose totals under ``dest`` are absent or count other rows; None when there are no totals yet."""
+    if not whole_folders(spark, table_path(dest, "account_totals"), "snapshot_date", marked=False):
+        return None
+    known = read_totals(spark, dest).groupBy("snapshot_date").agg(F.sum("n_rows").alias("known"))
+    held = positions.groupBy("snapshot_date").count().join(known, "snapshot_date", "left")
+    return [r[0] for r in held.where("known is null or known <> count").select("snapshot_date").collect()]  # one entry for each day
+
+
 def read_totals(spark: SparkSession, dest: str) -> DataFrame:
     """Stored totals: ``account, auc, cash, n_rows, n_counted, snapshot_date``."""
     return spark.read.schema(tot.TOTALS).parquet(table_path(dest, "account_totals"))

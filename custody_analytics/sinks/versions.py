@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def whole_folders(spark: SparkSession, path: str, key: str) -> list[str]:
-    """Values of the ``key=value`` folders under ``path`` whose write was finished, in ascending order."""
+def whole_folders(spark: SparkSession, path: str, key: str, marked: bool = True) -> list[str]:
+    """Values of the ``key=value`` folders under ``path`` whose write was finished, in ascending order.
+
+    Partitions of one table carry no marker of their own; ``marked=False`` lists them.
+    """
     jvm = spark.sparkContext._jvm
     parent = jvm.org.apache.hadoop.fs.Path(path)
     fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -14,7 +17,8 @@ def whole_folders(spark: SparkSession, path: str, key: str) -> list[str]:
         return []
     names = [st.getPath().getName() for st in fs.listStatus(parent)]
     # A write that was stopped leaves a folder without the marker of a whole one.
-    whole = [n for n in names if n.startswith(f"{key}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(parent, f"{n}/_SUCCESS"))]
+    whole = [n for n in names if n.startswith(f"{key}=") and (
+        not marked or fs.exists(jvm.org.apache.hadoop.fs.Path(parent, f"{n}/_SUCCESS")))]
     return sorted(n.split("=", 1)[1] for n in whole)
 
 
