@@ -7,7 +7,7 @@ with the pattern. A rule whose pattern implies no trigram searches every documen
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -21,6 +21,8 @@ from custody_analytics.llm.corpus import free_name, read_table
 
 # Strings that a part of a pattern may stand for before it counts as unknown.
 MOST_STRINGS = 64
+# Matches of one text that are placed together.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -118,22 +120,49 @@ def candidates(index: DataFrame, queries: dict[str, list[set[frozenset[str]]]])
     return kinds.groupBy("id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` values."""
+    return _let(values, lambda v: F.transform(F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(BLOCK)), lambda at: F.slice(v, at, BLOCK)))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` (a sum or maximum, from 0) makes of all values before each one.
+
+    Growing an array step by step copies it each time, so values are combined in blocks, then the blocks.
+    """
+    def scan(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("all"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(part, start, lambda s, x: F.struct(
+            combine(s["all"], x).alias("all"), F.concat(s["before"], F.array(s["all"])).alias("before")))
+
+    def joined(scanned: Column) -> Column:
+        firsts = scan(F.transform(scanned, lambda block: block["all"]))["before"]
+        return F.zip_with(scanned, firsts, lambda block, first: F.transform(block["before"], lambda x: combine(first, x)))
+
+    return F.flatten(_let(F.transform(_blocks(values), scan), joined))
+
+
 def _spans(text: Column, rule: Rule, place: int) -> Column:
     """``start, place, end`` of a rule's matches: what lies between matches tells where each one starts."""
-    matches, pattern = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.lit(rule.pattern)
+    pattern = F.lit(rule.pattern)
     lengths = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"), F.transform(matches, F.length).alias("match"),
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("match"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("group"))
     none = F.array().cast("array<struct<start:int,place:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
-    def add(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.coalesce(x["match"], F.lit(0))
-        new = F.array(F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(x["group"] >= rule.least, F.concat(state["found"], new)).otherwise(state["found"]).alias("found"))
+    def placed(held: Column) -> Column:
+        before = running(F.transform(held, lambda x: x["gap"] + F.coalesce(x["match"], F.lit(0))), lambda a, b: a + b)
+        spans = F.zip_with(held, before, lambda x, at: F.when(x["group"] >= rule.least, F.struct(
+            (at + x["gap"]).alias("start"), F.lit(place).alias("place"), (at + x["gap"] + x["match"]).alias("end"))))
+        return F.array_compact(spans)
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(lengths, start, add)["found"]).otherwise(none)
+    return F.when(text.rlike(rule.pattern), _let(lengths, placed)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", id_col: str = "doc_id",
@@ -162,16 +191,21 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str
 
 
 def redact(text: Column, spans: Column, instead: str = "[SECRET]") -> Column:
-    """A text with its spans replaced; overlapping spans are replaced as one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """A text with its spans, which come by start, replaced; overlapping spans are replaced as one."""
+    before = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    apart = F.filter(F.zip_with(spans, before, lambda s, at: F.struct(at.alias("at"), s["start"].alias("start"))), lambda s: s["start"] >= s["at"])
+
+    # Finding a character in a long text takes time, so each block of spans first gets its own stretch.
+    def stretch(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0))["at"], F.element_at(block, -1)["start"]
+        return F.struct(first.alias("first"), F.substring(text, first + 1, last - first).alias("text"), block.alias("spans"))
 
-    def add(state: Column, s: Column) -> Column:
-        before = F.concat(state["text"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(instead))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when((s["start"] >= state["at"]), before).otherwise(state["text"]).alias("text"))
+    def kept(part: Column) -> Column:
+        return F.transform(part["spans"], lambda s: F.substring(part["text"], s["at"] - part["first"] + 1, s["start"] - s["at"]))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, add, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))))
+    pieces = F.flatten(F.transform(F.transform(_blocks(apart), stretch), kept))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(F.concat(pieces, F.array(rest)), instead))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
