@@ -36,15 +36,18 @@ def _letters() -> np.ndarray:
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of a whole text, lower-cased, in ascending order, and how often each occurs.
 
-    Texts are counted in blocks of a million characters, and the border of a block counts as a word edge.
-    An n-gram is a number made of the code points of its letters, with 0 for an edge at its ends.
+    An n-gram is a number made of the code points of its letters, with 0 for an edge at its ends. Texts are
+    counted in blocks that overlap by the neighbours of their first and last characters.
     """
-    blocks = []
-    for at in range(0, len(text), BLOCK):
-        raw = text[at:at + BLOCK].lower().encode("utf-32-le", "replace")
-        codes = np.concatenate([[0], _letters()[np.frombuffer(raw, "<u4")], [0]])
+    low, blocks = text.lower(), []
+    for at in range(0, len(low), BLOCK):
+        end = min(at + BLOCK, len(low))
+        raw = low[max(at - 1, 0):end + 1].encode("utf-32-le", "replace")
+        codes = np.concatenate([np.zeros(int(at == 0), np.int64), _letters()[np.frombuffer(raw, "<u4")], np.zeros(int(end == len(low)), np.int64)])
         a, b, c = codes[:-2], codes[1:-1], codes[2:]
-        first, second = codes[:-1], codes[1:]
+        # Each pair belongs to the block of its second letter; the last one ends at the text's edge.
+        pairs = len(codes) - (1 if end == len(low) else 2)
+        first, second = codes[:pairs], codes[1:pairs + 1]
         grams = np.concatenate([-b[b > 0], (first << 42 | second)[(first | second) > 0],
                                 (a << 42 | b << 21 | c)[b > 0]])
         grams.sort()

@@ -8,7 +8,7 @@ long and short documents comparable: monotonous text leaves most filters silent
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,71 +62,73 @@ class ByteNetwork:
         inner = np.tanh(below @ self.hidden)
         return inner @ self.output[:-1] + self.output[-1], inner, below
 
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response in each chunk, and where it lies; a few chunks are read at once."""
+        best, at = np.empty((len(chunks), FILTERS), np.float32), np.empty((len(chunks), FILTERS), np.int64)
+        for i in range(0, len(chunks), BLOCK):
+            responses = self.responses(chunks[i:i + BLOCK])
+            places = responses.argmax(axis=1)
+            at[i:i + BLOCK] = places
+            best[i:i + BLOCK] = np.take_along_axis(responses, places[:, None], axis=1)[:, 0]
+        return best, at
+
     def score(self, text: str | None) -> float:
         """Probability that a whole text is good."""
         chunks, filled = chunks_of(text)
         best = np.concatenate([self.responses(chunks[i:i + BLOCK]).max(axis=1) for i in range(0, len(chunks), BLOCK)])
-        odds = self.judge(best, filled)[0]
-        weights = filled + 1e-3
-        return float(1 / (1 + np.exp(-np.clip((odds * weights).sum() / weights.sum(), -30, 30))))
+        odds = (self.judge(best, filled)[0] * shares(filled)).sum()
+        return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+
+
+def shares(filled: np.ndarray) -> np.ndarray:
+    """How much each chunk of a document counts in its judgement."""
+    weights = filled + 1e-3
+    return weights / weights.sum()
 
 
-def train(chunks: np.ndarray, filled: np.ndarray, labels: np.ndarray, epochs: int = 8, rate: float = 0.01,
-          batch: int = 64) -> ByteNetwork:
-    """Fit a network to chunks with the label (0 or 1) of their document, by Adam on the log loss.
+def train(texts: Sequence[str | None], labels: np.ndarray, epochs: int = 8, rate: float = 0.01, batch: int = 16) -> ByteNetwork:
+    """Fit a network to whole texts with labels 0 and 1, by Adam on the log loss.
 
-    Both labels get the same total weight. With one label only, every score leans to that label.
+    A text's chunks are judged and combined as in scoring. Both labels get the same total weight. With one
+    label only, every score leans to that label.
     """
     rng = np.random.default_rng(SEED)
     net = ByteNetwork(rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32),
                       rng.normal(0, 0.3, (FILTERS + 2, HIDDEN)).astype(np.float32),
                       np.append(rng.normal(0, 0.3, HIDDEN), 0).astype(np.float32))
-    weights = balanced(labels)
-    steps = epochs * -(-len(labels) // batch)
-    adam = Adam((net.filters, net.hidden, net.output), rate, steps)
+    documents, weights = [chunks_of(t) for t in texts], balanced(labels)
+    adam = Adam((net.filters, net.hidden, net.output), rate, epochs * -(-len(labels) // batch))
     for _ in range(epochs):
         order = rng.permutation(len(labels))
         for rows in np.split(order, range(batch, len(order), batch)) if len(order) else []:
-            responses = net.responses(chunks[rows])
-            at = responses.argmax(axis=1)
-            best = np.take_along_axis(responses, at[:, None], axis=1)[:, 0]
-            odds, inner, below = net.judge(best, filled[rows])
-            wrong = ((1 / (1 + np.exp(-odds)) - labels[rows]) * weights[rows] / len(rows)).astype(np.float32)
+            chunks = np.concatenate([documents[i][0] for i in rows])
+            filled = np.concatenate([documents[i][1] for i in rows])
+            share = np.concatenate([shares(documents[i][1]) for i in rows])
+            owner = np.repeat(np.arange(len(rows)), [len(documents[i][1]) for i in rows])
+            best, at = net.strongest(chunks)
+            odds, inner, below = net.judge(best, filled)
+            wrong = (1 / (1 + np.exp(-np.bincount(owner, odds * share))) - labels[rows]) * weights[rows] / len(rows)
+            wrong = (wrong[owner] * share).astype(np.float32)
             to_output = np.append(inner.T @ wrong, wrong.sum())
             to_inner = np.outer(wrong, net.output[:-1]) * (1 - inner ** 2)
             to_hidden = below.T @ to_inner
             to_best = (to_inner @ net.hidden[:FILTERS].T) * (best > 0)
             to_filters = np.zeros_like(net.filters)
             for k in range(WIDTH):
-                np.add.at(to_filters[k], (np.take_along_axis(chunks[rows], at + k, axis=1), np.arange(FILTERS)), to_best)
+                np.add.at(to_filters[k], (np.take_along_axis(chunks, at + k, axis=1), np.arange(FILTERS)), to_best)
             adam.update((to_filters, to_hidden, to_output))
     return net
 
 
-def _draw(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Up to ``most`` chunks of each document, spread evenly over it."""
-    for batch in batches:
-        rows = []
-        for doc_id, label, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            chunks, filled = chunks_of(text)
-            for i in np.unique(np.linspace(0, len(chunks) - 1, most).round().astype(int)).tolist():
-                rows.append((doc_id, i, label, chunks[i].tobytes(), float(filled[i])))
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip(("id", "place", "label", "chunk", "filled"), r, strict=True)) for r in rows],
-            pa.schema({"id": pa.int64(), "place": pa.int32(), "label": pa.int32(), "chunk": pa.binary(), "filled": pa.float32()}))
-
-
 def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", text_col: str = "text", id_col: str = "doc_id",
-          per_label: int = 1500, chunks_each: int = 3) -> ByteNetwork:
-    """Train on about ``per_label`` documents of each label, with up to ``chunks_each`` chunks of each.
+          per_label: int = 1500) -> ByteNetwork:
+    """Train on about ``per_label`` whole documents of each label; the driver holds only this sample.
 
-    Rows without a label are left out. The driver holds the drawn chunks: some 5 MB at most by default.
+    Rows without a label are left out, and null texts count as empty.
     """
-    sample = labelled_sample(docs, labels, label_col, text_col, id_col, per_label).withColumn("id", F.xxhash64("id"))
-    drawn = sample.mapInArrow(partial(_draw, most=chunks_each), "id bigint, place int, label int, chunk binary, filled float")
-    rows = sorted(drawn.collect())
-    chunks = np.frombuffer(b"".join(r.chunk for r in rows), np.uint8).reshape(-1, CHUNK + WIDTH - 1)
-    return train(chunks, np.array([r.filled for r in rows], np.float32), np.array([r.label for r in rows], np.float64))
+    sample = labelled_sample(docs, labels, label_col, text_col, id_col, per_label)
+    rows = sorted(sample.collect(), key=lambda r: (str(r.id), r.text or ""))
+    return train([r.text for r in rows], np.array([r.label for r in rows], np.float64))
 
 
 def _score(batches: Iterator[pa.RecordBatch], network: ByteNetwork) -> Iterator[pa.RecordBatch]:

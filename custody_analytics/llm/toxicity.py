@@ -26,7 +26,7 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)  # words a filter covers
 FILTERS = 8  # of each width
 SLOT_BITS = 20
-# Bytes hashed at once; the border of such a block counts as the end of a word.
+# Bytes hashed at once; a block ends between two words.
 BLOCK = 1 << 18
 THRESHOLD = 0.3
 SEED = 11
@@ -45,13 +45,42 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 _WORD_BYTE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
+def _blocks(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of stretches that cut no word: up to ``BLOCK`` bytes, or one longer word."""
+    at = 0
+    while at < len(data):
+        end = min(at + BLOCK, len(data))
+        if end < len(data):
+            gaps = np.flatnonzero(~_WORD_BYTE[data[at:end]])
+            if len(gaps):
+                end = at + int(gaps[-1]) + 1
+            while not len(gaps) and end < len(data):
+                gaps = np.flatnonzero(~_WORD_BYTE[data[end:end + BLOCK]])
+                end = end + int(gaps[0]) if len(gaps) else min(end + BLOCK, len(data))
+        yield at, end
+        at = end
+
+
+def _long_word(word: np.ndarray) -> np.ndarray:
+    """The hashes of one word of more than ``BLOCK`` bytes."""
+    up, total = _powers()[0], 0
+    for at in range(0, len(word), BLOCK):
+        part = word[at:at + BLOCK] + np.uint64(1)
+        total += int((part * up[:len(part)]).sum(dtype=np.uint64)) * pow(_PRIME, at, 1 << 64)
+    sums = [int(((word[:stem] + np.uint64(1)) * up[:stem]).sum(dtype=np.uint64)) for stem in STEMS] + [total]
+    return np.array([[((s + i + 1) * _MIX | 1) % (1 << 64) for i, s in enumerate(sums)]], np.uint64)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """For each word of a whole text, lower-cased: hashes of its stems and of itself; 0 where it has no such stem."""
     data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
     up, down = _powers()
     found = [np.empty((0, len(STEMS) + 1), np.uint64)]
-    for at in range(0, len(data), BLOCK):
-        block = data[at:at + BLOCK]
+    for at, to in _blocks(data):
+        block = data[at:to]
+        if len(block) > BLOCK:
+            found.append(_long_word(block))
+            continue
         edges = np.diff(np.concatenate([[0], _WORD_BYTE[block], [0]]).astype(np.int8))
         starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((block + np.uint64(1)) * up[:len(block)], dtype=np.uint64)])

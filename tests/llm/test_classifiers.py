@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -80,8 +81,48 @@ def test_toxicity_learned_from_long_texts(spark):
     assert sum(model.score(t) < toxicity.THRESHOLD <= model.score(t + " zorg") for t in fresh) >= 18
 
 
+def test_quality_is_learned_from_whole_texts():
+    """What tells the labels apart stands between other text, far from the ends."""
+    rng, texts = random.Random(9), []
+    for i in range(160):
+        words = sentence(rng, "one", 1000)
+        if i % 2:
+            words[300:500] = [w + "###" for w in words[300:500]]
+        texts.append(" ".join(words))
+    network = quality.train(texts[:120], quality.np.array([i % 2 for i in range(120)], float), epochs=12)
+    assert sum((network.score(t) > 0.5) == i % 2 for i, t in enumerate(texts[120:])) >= 38
+
+
+def test_quality_scores_equal_a_plain_computation():
+    net = quality.train(["good text here", "bad ###"], quality.np.array([1.0, 0.0]), epochs=1)
+    for text in ("", "é", "some words " * 120):
+        data, odds, total = text.encode() + bytes(quality.CHUNK + quality.WIDTH), 0.0, 0.0
+        for at in range(0, max(len(text.encode()), 1), quality.CHUNK):
+            best = [max(0, *(sum(float(net.filters[k][data[i + k] if i + k < len(data) else 0][f]) for k in range(quality.WIDTH))
+                             for i in range(at, at + quality.CHUNK))) for f in range(quality.FILTERS)]
+            filled = min(max(len(text.encode()) - at, 0), quality.CHUNK) / quality.CHUNK
+            inner = [math.tanh(sum(x * float(w) for x, w in zip([*best, filled, 1], column, strict=True))) for column in net.hidden.T]
+            odds += (filled + 1e-3) * (sum(x * float(w) for x, w in zip(inner, net.output, strict=False)) + float(net.output[-1]))
+            total += filled + 1e-3
+        assert net.score(text) == pytest.approx(1 / (1 + math.exp(-odds / total)), abs=1e-4)
+
+
+def test_blocks_cut_no_word_and_no_letters(monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(sentence(rng, language, 60)) for language in SYLLABLES] + ["x" * 300, "a " + "é" * 90 + "! b", " ", "ab", "-" * 70, ""]
+    whole = [(toxicity.word_hashes(t), *language_id.gram_counts(t)) for t in texts]
+    for size in (7, 16, 64):
+        monkeypatch.setattr(toxicity, "BLOCK", size)
+        monkeypatch.setattr(language_id, "BLOCK", size)
+        toxicity._powers.cache_clear()
+        for text, expected in zip(texts, whole, strict=True):
+            for a, b in zip((toxicity.word_hashes(text), *language_id.gram_counts(text)), expected, strict=True):
+                assert a.tolist() == b.tolist()
+    toxicity._powers.cache_clear()
+
+
 def test_models_from_no_labels_at_all():
-    assert 0 <= quality.train(*[quality.np.zeros(s) for s in ((0, 517), 0, 0)]).score("text") <= 1
+    assert 0 <= quality.train([], quality.np.zeros(0)).score("text") <= 1
     nothing = language_id.Profiles.of([])
     assert 0 <= toxicity.fit([], quality.np.zeros(0), nothing).score("text") <= 1
 
