@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custody_analytics.llm.corpus import read_table
+from custody_analytics.llm.corpus import free_name, read_table
 
 SHINGLE_WORDS = 5
 BIN_BITS = 8
@@ -92,7 +92,7 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", text_
 
     Ids are cut into ranges of similar size, one for each shuffle partition, and each range also gets the
     first document of the range that follows. Documents without an id follow all others; documents with one
-    id go by a hash of their texts.
+    id go by a hash of their texts. Other columns may have any names but those of the new ones.
     """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -120,10 +120,11 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", text_
         F.struct(place.alias("range"), F.lit(False).alias("ghost")),
         F.struct(F.when(place == last, 0).otherwise(place + 1).alias("range"), F.lit(True).alias("ghost"))))
     one = F.array(F.struct(place.alias("range"), F.lit(False).alias("ghost")))
-    placed = docs.select("*", F.explode(F.coalesce(copies, one)).alias("at")).select(*docs.columns, "at.range", "at.ghost")
-    order = Window.partitionBy("range").orderBy("ghost", F.desc_nulls_last(id_col), F.xxhash64(text_col))
+    at = free_name(docs, "place_of_row")
+    placed = docs.select("*", F.explode(F.coalesce(copies, one)).alias(at))
+    order = Window.partitionBy(F.col(at)["range"]).orderBy(F.col(at)["ghost"], F.desc_nulls_last(id_col), F.xxhash64(text_col))
     following = placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-    return following.where(~F.col("ghost")).drop("range", "ghost")
+    return following.where(~F.col(at)["ghost"]).drop(at)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

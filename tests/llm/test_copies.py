@@ -112,8 +112,10 @@ def test_next_document_follows_across_ranges(spark):
     one = fingerprints.with_next(docs.where(f"doc_id = {ids[0]}"), ["doc_id"]).first()
     assert one.next_doc_id == one.doc_id
     assert fingerprints.with_next(docs.limit(0), ["doc_id"]).count() == 0
-    odd = spark.createDataFrame([(None, "a"), (1, None), (1, None), (2, "")], "doc_id long, text string")
-    assert fingerprints.with_next(odd, ["doc_id"]).count() == 4
+    odd = spark.createDataFrame([(None, "a", 1, 2, 3), (1, None, 1, 2, 3), (1, None, 1, 2, 3), (2, "", 1, 2, 3)],
+                                "doc_id long, text string, range int, ghost int, at int")
+    followed = fingerprints.with_next(odd, ["doc_id"])
+    assert followed.columns == [*odd.columns, "next_doc_id"] and [r["range"] for r in followed.collect()] == [1] * 4
 
 
 def test_edited_texts(spark, scratch):
