@@ -10,17 +10,19 @@ from pyspark.sql.types import StructType
 from custody_analytics.session import shared_root
 
 
-def write_snapshots(df: DataFrame, path: str, date_col: str) -> None:
+def write_snapshots(df: DataFrame, path: str, date_col: str, gathered: bool = False) -> None:
     """Replace only the days present in ``df`` under a table partitioned by ``date_col``.
 
     Dynamic partition overwrite leaves every other day intact, so rerunning a load rewrites the same
     days with the same rows. An empty input carries no day, so it changes nothing (and the input is
-    evaluated once, by the write itself).
+    evaluated once, by the write itself). ``df`` may read the table itself, since days are replaced only
+    after all of them are written. With ``gathered``, each task of ``df`` holds few days already, and its rows
+    are written without another shuffle.
     """
     # Rebalance by day: rows of one day land in the same output partitions where possible, and adaptive
     # execution splits a large day into advisory-sized partitions instead of one task per day.
     (
-        df.hint("rebalance", date_col)
+        (df if gathered else df.hint("rebalance", date_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)

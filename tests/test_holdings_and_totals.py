@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from custody_analytics import schemas
@@ -122,6 +123,22 @@ def test_repair_keeps_what_a_day_holds(spark, scratch):
     assert multiset(Tables(spark, root).positions.collect()) == repaired
 
 
+def test_repair_shuffles_no_whole_days(spark, scratch, monkeypatch):
+    root = str(scratch)
+    stored_positions(spark, root, positions(spark, [row("1", 2, "a"), row("2", 2, "b"), row("2", 3, "b"), row("1", 4, "a")]))
+    parquet, plans_written = DataFrameWriter.parquet, []
+
+    def recorded(writer, *args, **options):
+        plans_written.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert plans.run_hole_repair(spark, root, positions(spark, [row("1", 3, "a")])).count() == 1
+    # Only the missing rows are gathered by day; stored rows are written by the tasks that read them.
+    assert plans_written[-1].startswith("Union") and plans_written[-1].count("RebalancePartitions") == 1
+    assert not [p for p in plans_written if p.startswith("RebalancePartitions")]
+
+
 def test_profile_renewals(spark):
     as_of = D(2025, 8, 1)
     ends = {"1": D(2025, 7, 31), "2": as_of, "3": D(2025, 10, 30), "4": D(2025, 10, 31), "5": None, "6": D(2025, 9, 1)}
