@@ -13,6 +13,8 @@ from custody_analytics.sources.tables import scan_table
 PLAN_MODULES = ["book", "revenue", "history", "alerts", "priorities", "loads", "records", "events"]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas",
                 "MapInArrow", "FlatMapCoGroupsInPandas")
+# What a query needs besides the tables.
+NEEDED = {"advisor_revenue_by_month": {"advisor": "ANA"}}
 WRITES = {"webhook_receiver_stream", "webhook_archive", "run_receiver"}
 
 
@@ -29,7 +31,7 @@ def query_functions():
 
 @pytest.mark.parametrize("name,fn", list(query_functions()), ids=lambda x: x if isinstance(x, str) else "")
 def test_no_python_evaluation(spark, data_dir, name, fn):
-    df = fn(spark, str(data_dir / "sf0.001"))
+    df = fn(spark, str(data_dir / "sf0.001"), **NEEDED.get(name, {}))
     qe = df._jdf.queryExecution()
     text = qe.optimizedPlan().toString() + qe.executedPlan().toString()
     assert not [n for n in PYTHON_NODES if n in text], name
