Holdings are put in order by day after one shuffle instead of three

Symptom: net_new_money shuffled every holding with all its names three times: to add up its lots, to join its account's days and to compare its own days.
Evidence: on positions at 10 times sf0.1 (0.09 GB) it wrote 415 MB of shuffle data in three exchanges of 123 to 145 MB and read as much; the largest task held 84 MB.
Fix: rows are dealt out by account and holding, where lots are added up and days compared in one sort. The account's days are joined afterwards, when names are no longer needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 987 -> 811 s, shuffle 4.51 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 3954 -> 3287 s, shuffle 30.35 -> 14.66 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 824 -> 917 s, shuffle 4.37 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 470 -> 319 MB.

@@ -26,19 +26,29 @@ def account_days(positions: DataFrame) -> DataFrame:
                        F.lead("snapshot_date").over(by_day).alias("next_date"))
 
 
-def holding_steps(positions: DataFrame, days: DataFrame) -> DataFrame:
+def holding_days(positions: DataFrame) -> DataFrame:
+    """Each holding on each of its days: quantity ``q``, value ``v``, its own day ``before`` (with ``q, v``) and day ``after``."""
+    # All days of a holding meet in one task. Its lots are added up in the order that its days are compared in, so
+    # holdings are shuffled and sorted once.
+    lots = with_account(positions).where("snapshot_date is not null").select(
+        "account", "snapshot_date", *HOLDING, "quantity", "gross_value").repartition("account", *HOLDING)
+    same_day, by_day = Window.partitionBy("account", *HOLDING, "snapshot_date"), Window.partitionBy("account", *HOLDING).orderBy("snapshot_date")
+    held = lots.select(
+        "account", "snapshot_date", *HOLDING, F.sum(F.coalesce("quantity", F.lit(0.0))).over(same_day).alias("q"),
+        F.sum("gross_value").over(same_day).cast("decimal(38,6)").alias("v"), F.lag("snapshot_date").over(by_day).alias("lot_before"))
+    once = held.where(~F.col("lot_before").eqNullSafe(F.col("snapshot_date"))).drop("lot_before")
+    return once.select("*", F.lag(F.struct("snapshot_date", "q", "v")).over(by_day).alias("before"), F.lead("snapshot_date").over(by_day).alias("after"))
+
+
+def holding_steps(held: DataFrame, days: DataFrame) -> DataFrame:
     """Each holding on two consecutive ``days`` of its account: ``q0, v0`` before and ``q1, v1`` after.
 
-    ``was`` and ``is`` tell whether it was held; where it was not, quantity and value are 0. A row of
-    ``days`` without ``prior_date`` or ``next_date`` has no comparison on that side. A holding's own days
-    decide whether it was there the day before, so one sort gives both openings and closings.
+    ``held`` has rows of ``holding_days``. ``was`` and ``is`` tell whether a holding was held; where it was not,
+    quantity and value are 0. A row of ``days`` without ``prior_date`` or ``next_date`` has no comparison on that
+    side. A holding's own days decide whether it was there the day before, so one sort gives both openings and closings.
     """
     zero, none = F.lit(0.0), F.lit(0).cast("decimal(38,6)")
-    held = with_account(positions).groupBy("account", "snapshot_date", *HOLDING).agg(
-        F.sum(F.coalesce("quantity", zero)).alias("q"), F.sum("gross_value").cast("decimal(38,6)").alias("v"))
-    by_day = Window.partitionBy("account", *HOLDING).orderBy("snapshot_date")
-    rows = held.join(days, ["account", "snapshot_date"]).select(
-        "*", F.lag(F.struct("snapshot_date", "q", "v")).over(by_day).alias("before"), F.lead("snapshot_date").over(by_day).alias("after"))
+    rows = held.join(days, ["account", "snapshot_date"])
     was = F.coalesce(F.col("before")["snapshot_date"] == F.col("prior_date"), F.lit(False))
 
     def step(day: str, prior: str, was, is_, q0, q1, v0, v1):
@@ -58,7 +68,7 @@ def holding_changes(positions: DataFrame) -> DataFrame:
 
     An account's first day and its disappearance give no rows.
     """
-    steps = holding_steps(positions, account_days(positions))
+    steps = holding_steps(holding_days(positions), account_days(positions))
     change = F.when(~F.col("was"), "opened").when(~F.col("is"), "closed").when(F.abs(F.col("q1") - F.col("q0")) > SAME_QUANTITY, "changed")
     return steps.withColumn("change", change).where("change is not null").select(
         "account", F.col("day").alias("snapshot_date"), F.col("prior").alias("prior_date"), *HOLDING, "change",
@@ -82,7 +92,7 @@ def net_new_money(positions: DataFrame, advisors: DataFrame) -> DataFrame:
     arrived = F.when(F.col("snapshot_date") > first, F.date_sub(first, 1))
     days = account_days(counted).join(stored, "snapshot_date").select(
         "account", "snapshot_date", F.coalesce("prior_date", arrived).alias("prior_date"), F.coalesce("next_date", "following").alias("next_date"))
-    steps = holding_steps(counted, days)
+    steps = holding_steps(holding_days(counted), days)
     q0, q1, v0, v1 = (F.col(c) for c in ("q0", "q1", "v0", "v1"))
     finite = (F.abs(q0) < float("inf")) & (F.abs(q1) < float("inf")) & (q0 != 0) & (q1 != 0)
     # Sums of decimals do not depend on their order, so totals at half a cent are rounded alike each time.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import random
 from decimal import Decimal
 
 import pytest
@@ -41,6 +44,63 @@ def test_holding_changes(spark):
         (5, 4, "a", None, "closed", 1.0000001, 0.0, Decimal("99.00"), Decimal("0.00"))], key=str)
 
 
+def odd_holdings(seed: int) -> list[dict]:
+    """Made-up rows: accounts that miss days, holdings that come and go, repeated rows, and rows without account, day or quantity."""
+    r, rows = random.Random(seed), []
+    for account in ("1", " 02", "3", None):
+        for n in sorted(r.sample(range(1, 13), 9)) + [None]:
+            for name in r.choices(["a", "b", "c", None], k=5):
+                rows.append({**row(account, 1, name, r.choice([None, 0.0, 1.0, 1.0, 1.0, 2.0, float("nan")]), r.randint(0, 3)), "snapshot_date": n and day(n)})
+    return rows
+
+
+def by_account_and_day(rows: list[dict]) -> dict:
+    """Quantity and value of each holding by account, day and name; rows without account or day are nobody's."""
+    held = {}
+    for r in rows:
+        if r["account_raw"] and r["snapshot_date"]:
+            names = held.setdefault(r["account_raw"].strip().lstrip("0"), {}).setdefault(r["snapshot_date"], {})
+            q, v = names.get(r["name"], (0.0, 0))
+            names[r["name"]] = q + (r["quantity"] or 0.0), v + r["gross_value"]
+    return held
+
+
+def test_changes_equal_a_comparison_day_by_day(spark):
+    rows, expected = odd_holdings(7), []
+    for account, days in by_account_and_day(rows).items():
+        for prior, now in itertools.pairwise(sorted(days)):
+            for name in days[prior].keys() | days[now].keys():
+                (q0, v0), (q1, v1) = (days[d].get(name, (0.0, 0)) for d in (prior, now))
+                change = "opened" if name not in days[prior] else "closed" if name not in days[now] else "changed" if not abs(q1 - q0) <= 0.000001 else None
+                if change:
+                    expected.append((account, now, prior, name, change, str(q0), str(q1), v0, v1))
+    found = holdings.holding_changes(positions(spark, rows)).collect()
+    assert multiset((r.account, r.snapshot_date, r.prior_date, r["name"], r.change, str(r.prior_quantity), str(r.quantity), r.prior_value, r.value)
+                    for r in found) == multiset(expected)
+
+
+def test_client_money_equals_a_comparison_day_by_day(spark):
+    rows, flow, market = odd_holdings(8), 0, 0
+    stored = sorted({r["snapshot_date"] for r in rows if r["snapshot_date"]})
+    for days in by_account_and_day(rows).values():
+        own = sorted(days)
+        before = [] if own[0] == stored[0] else [None]  # all that an account brings later is new
+        for prior, now in itertools.pairwise(before + own + [d for d in stored if d > own[-1]][:1]):
+            for name in days.get(prior, {}).keys() | days.get(now, {}).keys():
+                (q0, v0), (q1, v1) = (days.get(d, {}).get(name, (0.0, 0)) for d in (prior, now))
+                moved = v1 * q0 / q1 - v0 if q0 and q1 and abs(q0) < math.inf and abs(q1) < math.inf else 0
+                flow, market = flow + v1 - v0 - moved, market + moved
+    found = holdings.net_new_money(positions(spark, rows), spark.createDataFrame([], "account string, advisor string")).collect()
+    assert [tuple(r) for r in found] == [("", day(1), pytest.approx(flow, abs=0.006), pytest.approx(market, abs=0.006))]
+
+
+def test_holdings_are_shuffled_by_name_once(spark):
+    rows, nobody = positions(spark, [row("1", 2, "a")]), spark.createDataFrame([], "account string, advisor string")
+    for found in (holdings.holding_changes(rows), holdings.net_new_money(rows, nobody)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert len([x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "maturity_date" in x]) == 1
+
+
 def test_client_money_and_prices(spark):
     rows = positions(spark, [
         row("1", 2, "a", 10.0, 100), row("1", 3, "a", 12.0, 240),  # the price doubled, then two more were bought
