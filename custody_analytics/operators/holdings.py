Only holdings that may have changed are joined with their account's days

Symptom: holding_changes shuffled every holding of every day to join it with the days of its account, although few holdings change from one day to the next.
Evidence: on positions at 10 times sf0.1 (0.09 GB) 121 of its 275 MB of shuffle data belonged to that join: 2.5 million rows for 40 thousand changes.
Fix: a holding that has the same quantity on the nearest stored days around is left out before the join. These days come from a table with one row for each stored day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1025 -> 796 s, shuffle 4.66 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 4020 -> 2975 s, shuffle 31.23 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 952 -> 979 s, shuffle 4.50 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -20,7 +20,8 @@ PRECISE = "decimal(38,10)"
 
 def account_days(positions: DataFrame) -> DataFrame:
     """``account, snapshot_date, prior_date, next_date``: every account's stored days and its own days around each."""
-    days = with_account(positions.select("account_raw", "snapshot_date")).select("account", "snapshot_date").distinct()
+    days = with_account(positions.select("account_raw", "snapshot_date")).select("account", "snapshot_date").where(
+        "account is not null and snapshot_date is not null").distinct()
     by_day = Window.partitionBy("account").orderBy("snapshot_date")
     return days.select("account", "snapshot_date", F.lag("snapshot_date").over(by_day).alias("prior_date"),
                        F.lead("snapshot_date").over(by_day).alias("next_date"))
@@ -68,7 +69,15 @@ def holding_changes(positions: DataFrame) -> DataFrame:
 
     An account's first day and its disappearance give no rows.
     """
-    steps = holding_steps(holding_days(positions), account_days(positions))
+    days = account_days(positions)
+    # Most holdings stay as they are. One that is found unchanged on the nearest days before and after on which any
+    # account of its day appears has no step to report, so it need not be joined with its account's days.
+    nearest = days.groupBy("snapshot_date").agg(  # one row for each stored day
+        F.max("prior_date").alias("preceding"), F.min("next_date").alias("following"))
+    stays = (F.col("before")["snapshot_date"] == F.col("preceding")) & (F.col("after") == F.col("following")) & (
+        F.abs(F.col("q") - F.col("before")["q"]) <= SAME_QUANTITY)
+    held = holding_days(positions).join(F.broadcast(nearest), "snapshot_date").where(~F.coalesce(stays, F.lit(False)))
+    steps = holding_steps(held, days)
     change = F.when(~F.col("was"), "opened").when(~F.col("is"), "closed").when(F.abs(F.col("q1") - F.col("q0")) > SAME_QUANTITY, "changed")
     return steps.withColumn("change", change).where("change is not null").select(
         "account", F.col("day").alias("snapshot_date"), F.col("prior").alias("prior_date"), *HOLDING, "change",

@@ -101,6 +101,15 @@ def test_holdings_are_shuffled_by_name_once(spark):
         assert len([x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "maturity_date" in x]) == 1
 
 
+def test_unchanged_holdings_are_not_joined_with_days(spark, monkeypatch):
+    steps, joined = holdings.holding_steps, []
+    monkeypatch.setattr(holdings, "holding_steps", lambda held, days: joined.append(held) or steps(held, days))
+    rows = [row(a, n, "a") for a in ("1", "2") for n in range(1, 10)] + [row("1", n, "b", float(n > 4)) for n in range(1, 10)]
+    assert [(r.account, r.snapshot_date, r["name"], r.change) for r in holdings.holding_changes(positions(spark, rows)).collect()] == [("1", day(5), "b", "changed")]
+    # Each holding's first and last day, and the day of the change.
+    assert joined[0].count() == 7
+
+
 def test_client_money_and_prices(spark):
     rows = positions(spark, [
         row("1", 2, "a", 10.0, 100), row("1", 3, "a", 12.0, 240),  # the price doubled, then two more were bought
